@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provender.plans import orders as po
 from provender.plans import revenue as rv
 from provender.session import use_utc
 from provender.sources import staging as st
@@ -89,3 +92,70 @@ def order_sku_details(spark: SparkSession, root: str) -> DataFrame:
 def basket_mix(spark: SparkSession, root: str) -> DataFrame:
     f = OrderFacts(spark, root)
     return rv.basket_mix(f.sku_details(sku_cols=("category",)), f.orders)
+
+
+# --------------------------------------------------------------------------- order facts
+
+GRID_START = dt.date(2022, 1, 1)
+GRID_END = dt.date(2024, 12, 31)
+
+
+def order_flags(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.order_flags(f.orders, f.raw.memberships, f.raw.shipments)
+
+
+def order_ranks(spark: SparkSession, root: str) -> DataFrame:
+    return po.order_ranks(OrderFacts(spark, root).orders)
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return po.order_status_history(OrderFacts(spark, root).raw.shop_orders)
+
+
+def daily_orders_grid(spark: SparkSession, root: str) -> DataFrame:
+    return po.daily_orders_grid(OrderFacts(spark, root).orders, GRID_START, GRID_END)
+
+
+def payments_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.payments_reconciliation(f.orders, f.payments)
+
+
+def partner_extract_orders(spark: SparkSession, root: str) -> DataFrame:
+    return po.partner_extract(OrderFacts(spark, root).orders)
+
+
+def margin_drivers(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.margin_drivers(f.waterfall(), f.orders, f.raw.shipments)
+
+
+def shipment_performance(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.shipment_performance(f.raw.shipments, f.raw.shop_orders)
+
+
+def daily_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.daily_product_sales(f.sku_details(), f.orders)
+
+
+def promotion_sales(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.promotion_sales(f.sku_details(), f.lines, f.orders)
+
+
+def category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.category_affinity(f.sku_details(sku_cols=("category",)), f.orders)
+
+
+def order_reschedules(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.order_reschedules(st.parse_event_properties(st.unique_events(f.raw.web_events)))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return po.approx_order_value_quantiles(f.orders, f.lines)
