@@ -43,9 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that write intermediate tables, checkpoints or streaming state put them
     under this folder so that the work survives the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
     return root.rstrip("/")
