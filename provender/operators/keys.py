@@ -39,3 +39,13 @@ def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def position_in_group(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """1-based position of a row within its group (``row_number``)."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*_order(order, True)))
+
+
+def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (a global total or mean) to every row.
+
+    The aggregate is exactly one row, so broadcasting it is size-safe; the join is a
+    broadcast hash join on a constant key rather than a cartesian product.
+    """
+    right = F.broadcast(one_row.withColumn("_one_row_key", F.lit(1)))
+    return df.withColumn("_one_row_key", F.lit(1)).join(right, "_one_row_key", "left").drop("_one_row_key")

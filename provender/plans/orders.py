@@ -12,7 +12,7 @@ from provender.functions.dates import local_date, quarter_start, utc_date
 from provender.functions.text import clean_code, clean_lower, strip_ws
 from provender.functions.units import MONEY, cents_to_money, to_money
 from provender.operators.intervals import any_span_contains
-from provender.operators.keys import latest_per_key
+from provender.operators.keys import attach_single_row, latest_per_key
 from provender.plans.revenue import sku_category
 
 ORDER_CLASSES = ("ALC", "SUBSCRIPTION", "GIFT", "GIFT_CARD", "BULK")
@@ -202,9 +202,8 @@ def shipment_performance(shipments: DataFrame, shop_orders: DataFrame) -> DataFr
     fine = s.groupBy("site_id", "carrier", "box_type_id").agg(F.avg("_known").alias("_m1"))
     mid = s.groupBy("site_id", "carrier").agg(F.avg("_known").alias("_m2"))
     overall = s.agg(F.avg("_known").alias("_m3"))
-    s = (s.join(fine, ["site_id", "carrier", "box_type_id"], "left")
-         .join(mid, ["site_id", "carrier"], "left")
-         .join(F.broadcast(overall), how="left"))
+    s = attach_single_row(s.join(fine, ["site_id", "carrier", "box_type_id"], "left")
+                          .join(mid, ["site_id", "carrier"], "left"), overall)
     postage = F.coalesce(F.col("_known"), to_money(F.coalesce("_m1", "_m2", "_m3")))
     newest = latest_per_key(shop_orders, ["order_id"], ["updated_at"]).select("order_id", "coolant_lbs")
     parcels = shipments.groupBy("order_id").agg(F.count(F.lit(1)).alias("_parcels"))
