@@ -174,7 +174,7 @@ def stage_visits(web_visits: DataFrame, cutover: dt.datetime = VISIT_FEED_CUTOVE
     v = v.filter(F.col("landing_url").isNotNull() & (F.col("landing_url") != "") & ~junk)
 
     def tag(name: str) -> Column:
-        return clean_lower(F.coalesce(F.nullif(F.col(name), F.lit("")), url_param("landing_url", name)))
+        return clean_lower(F.coalesce(F.col(name), url_param("landing_url", name)))
 
     return v.select(
         "visit_id", "visitor_token", "customer_id", "ip", "landing_url",
