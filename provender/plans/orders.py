@@ -13,7 +13,7 @@ from provender.functions.text import clean_code, clean_lower, strip_ws
 from provender.functions.units import MONEY, cents_to_money, to_money
 from provender.operators.intervals import any_span_contains
 from provender.operators.keys import attach_single_row, latest_per_key
-from provender.plans.revenue import sku_category
+from provender.plans.revenue import first_charge_per_id, sku_category
 
 ORDER_CLASSES = ("ALC", "SUBSCRIPTION", "GIFT", "GIFT_CARD", "BULK")
 REACTIVATION_GAPS = (90, 180, 365)
@@ -153,8 +153,8 @@ def payments_reconciliation(staged_orders: DataFrame, staged_payments: DataFrame
     """Full outer match of valid orders' charge ids against processor charges."""
     left = (staged_orders.filter(F.col("paid_at").isNotNull() & F.col("cancelled_at").isNull()
                                  & F.col("charge_id").isNotNull())
-            .select(F.col("charge_id").alias("_o_charge"), F.col("order_id").alias("_o_order")))
-    right = (staged_payments.filter(F.col("kind") == "charge")
+            .groupBy(F.col("charge_id").alias("_o_charge")).agg(F.min("order_id").alias("_o_order")))
+    right = (first_charge_per_id(staged_payments)
              .select(F.col("charge_id").alias("_l_charge"), F.col("order_id").alias("_l_order"),
                      F.col("amount").alias("charge_amount")))
     j = left.join(right, left["_o_charge"] == right["_l_charge"], "full")

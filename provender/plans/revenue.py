@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from provender.functions.text import clean_code
 from provender.functions.units import MONEY, cents_to_money, to_money
 from provender.operators.intervals import in_interval, widen_validity
+from provender.operators.keys import latest_per_key
 
 # Credit types that never count towards a line's promotion discount.
 NON_PROMOTION_LINE_CREDITS = ("LOYALTY_POINTS", "STORE_CREDIT")
@@ -151,9 +152,15 @@ def discount_ledger(priced_lines: DataFrame, staged_credits: DataFrame) -> DataF
     return line_rows.unionByName(credit_rows)
 
 
+def first_charge_per_id(staged_payments: DataFrame) -> DataFrame:
+    """One charge row per charge_id (the earliest entry if the processor sent several)."""
+    charges = staged_payments.filter(F.col("kind") == "charge")
+    return latest_per_key(charges, ["charge_id"], ["created_at", "entry_id"], ascending=True)
+
+
 def net_refunds(staged_payments: DataFrame) -> DataFrame:
     """Per charge: refunds count only when they return the full charge amount."""
-    charges = staged_payments.filter(F.col("kind") == "charge").select(
+    charges = first_charge_per_id(staged_payments).select(
         "charge_id", "order_id", F.col("amount").alias("charge_amount"))
     refunds = staged_payments.filter(F.col("kind") == "refund").groupBy("charge_id").agg(
         F.sum("amount").alias("_refunded"))

@@ -23,6 +23,7 @@ def build_session(app: str = "provender", master: str | None = None, conf: dict
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf or {})
     for key, value in defaults.items():
