@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provender.plans import catalog as pcat
 from provender.plans import orders as po
+from provender.plans import profit as pp
 from provender.plans import revenue as rv
 from provender.session import use_utc
 from provender.sources import staging as st
@@ -15,41 +17,55 @@ from provender.sources.raw import RawTables
 
 
 class OrderFacts:
-    """The staged order tables and the revenue building blocks of one folder, built lazily."""
+    """The staged order tables and the revenue building blocks of one folder.
+
+    Each piece is built once per instance and shared, so a job that needs the same
+    intermediate twice (priced lines for the waterfall and for the SKU rows) analyses
+    and plans it once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         use_utc(spark)
         self.raw = RawTables(spark, root)
+        self._memo: dict = {}
+
+    def _once(self, key, build):
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @property
     def orders(self) -> DataFrame:
-        return st.stage_shop_orders(self.raw.shop_orders)
+        return self._once("orders", lambda: st.stage_shop_orders(self.raw.shop_orders))
 
     @property
     def lines(self) -> DataFrame:
-        return st.stage_order_lines(self.raw.order_lines)
+        return self._once("lines", lambda: st.stage_order_lines(self.raw.order_lines))
 
     @property
     def credits(self) -> DataFrame:
-        return st.stage_order_credits(self.raw.order_credits)
+        return self._once("credits", lambda: st.stage_order_credits(self.raw.order_credits))
 
     @property
     def payments(self) -> DataFrame:
-        return st.stage_payment_entries(self.raw.payment_ledger)
+        return self._once("payments", lambda: st.stage_payment_entries(self.raw.payment_ledger))
 
-    def priced_lines(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return rv.order_line_pricing(self.lines, self.credits, self.raw.offer_components, self.raw.sku_versions,
-                                     keep=keep)
+    def priced_lines(self) -> DataFrame:
+        """Priced lines, carrying the line's ``created_at`` for point-in-time joins."""
+        return self._once("priced", lambda: rv.order_line_pricing(
+            self.lines, self.credits, self.raw.offer_components, self.raw.sku_versions, keep=("created_at",)))
 
     def refunds(self) -> DataFrame:
-        return rv.net_refunds(self.payments)
+        return self._once("refunds", lambda: rv.net_refunds(self.payments))
 
     def waterfall(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return rv.revenue_waterfall(self.orders, self.priced_lines(), self.credits, self.refunds(), keep=keep)
+        return self._once(("waterfall", keep), lambda: rv.revenue_waterfall(
+            self.orders, self.priced_lines(), self.credits, self.refunds(), keep=keep))
 
     def sku_details(self, sku_cols: tuple[str, ...] = ()) -> DataFrame:
-        return rv.order_sku_details(self.priced_lines(keep=("created_at",)), self.raw.offer_components,
-                                    self.raw.sku_versions, sku_cols=sku_cols)
+        return self._once(("details", sku_cols), lambda: rv.order_sku_details(
+            self.priced_lines(), self.raw.offer_components, self.raw.sku_versions,
+            sku_cols=sku_cols))
 
 
 def stage_shop_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +89,7 @@ def net_refunds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_line_pricing(spark: SparkSession, root: str) -> DataFrame:
-    return OrderFacts(spark, root).priced_lines().drop("loyalty_discount")
+    return OrderFacts(spark, root).priced_lines().drop("loyalty_discount", "created_at")
 
 
 def discount_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -159,3 +175,14 @@ def order_reschedules(spark: SparkSession, root: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     f = OrderFacts(spark, root)
     return po.approx_order_value_quantiles(f.orders, f.lines)
+
+
+def order_profit(spark: SparkSession, root: str) -> DataFrame:
+    """The wide order fact with the costs the tables hold (other cost rates default to 0)."""
+    f = OrderFacts(spark, root)
+    w = f.waterfall(keep=("customer_id", "site_id", "order_type", "created_at", "coolant_lbs")) \
+        .join(f.orders.select("order_id", "charge_id"), "order_id")
+    postage = po.shipment_performance(f.raw.shipments, f.raw.shop_orders)
+    charges = rv.first_charge_per_id(f.payments)
+    return pp.order_profit(w, f.sku_details(), pcat.sku_dimension(f.raw.sku_versions), f.raw.shipments, postage,
+                           charges)

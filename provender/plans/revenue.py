@@ -104,25 +104,26 @@ def order_line_pricing(staged_lines: DataFrame, staged_credits: DataFrame, offer
     promoted = F.col("promotion_id").isNotNull()
     unit_list = F.when(promoted & (F.col("list_price") == 0), F.coalesce(F.col("recipe_price"), _zero())) \
         .otherwise(F.col("list_price"))
-    l = l.withColumn("gross", (unit_list * F.col("quantity")).cast(MONEY))
-    l = l.withColumn("discount", (F.col("gross") - F.col("paid_price") * F.col("quantity")).cast(MONEY))
+    gross = (unit_list * F.col("quantity")).cast(MONEY)
+    discount = (gross - F.col("paid_price") * F.col("quantity")).cast(MONEY)
     member = F.when(~promoted & F.col("used_member_pricing"),
-                    F.round(F.col("gross") * F.lit(MEMBER_DISCOUNT_RATE).cast("decimal(3,2)"), 2)).otherwise(0)
-    l = l.withColumn("member_discount", member.cast(MONEY))
-    l = l.withColumn("merchandising_discount",
-                     F.when(~promoted, F.col("discount") - F.col("member_discount")).otherwise(0).cast(MONEY))
-    l = l.withColumn("free_product_discount",
-                     F.when(promoted & (F.col("paid_price") == 0), F.col("discount")).otherwise(0).cast(MONEY))
-    l = l.withColumn("promotion_discount",
-                     F.when(promoted & (F.col("paid_price") != 0),
-                            F.col("discount") + F.coalesce(F.col("promo_credit_sum"), _zero())).otherwise(0).cast(MONEY))
-    l = l.withColumn("net", (F.col("gross") - F.col("member_discount") - F.col("merchandising_discount")
-                             - F.col("free_product_discount") - F.col("promotion_discount")).cast(MONEY))
-    l = l.withColumn("promotion_id", F.when(F.col("has_promo_credit"), F.col("top_credit_promotion_id"))
-                     .otherwise(F.col("promotion_id")))
-    l = l.withColumn("loyalty_discount", F.coalesce(F.col("loyalty_credit_sum"), _zero()).cast(MONEY))
+                    F.round(gross * F.lit(MEMBER_DISCOUNT_RATE).cast("decimal(3,2)"), 2)).otherwise(0).cast(MONEY)
+    l = l.select(
+        "line_id", "order_id", "offer_id", "quantity", *keep,
+        gross.alias("gross"),
+        member.alias("member_discount"),
+        F.when(~promoted, discount - member).otherwise(0).cast(MONEY).alias("merchandising_discount"),
+        F.when(promoted & (F.col("paid_price") == 0), discount).otherwise(0).cast(MONEY).alias("free_product_discount"),
+        F.when(promoted & (F.col("paid_price") != 0), discount + F.coalesce(F.col("promo_credit_sum"), _zero()))
+        .otherwise(0).cast(MONEY).alias("promotion_discount"),
+        F.when(F.col("has_promo_credit"), F.col("top_credit_promotion_id")).otherwise(F.col("promotion_id"))
+        .alias("promotion_id"),
+        F.coalesce(F.col("loyalty_credit_sum"), _zero()).cast(MONEY).alias("loyalty_discount"),
+    )
+    net = (F.col("gross") - F.col("member_discount") - F.col("merchandising_discount")
+           - F.col("free_product_discount") - F.col("promotion_discount")).cast(MONEY)
     return l.select("line_id", "order_id", "offer_id", "quantity", "gross", "member_discount",
-                    "merchandising_discount", "free_product_discount", "promotion_discount", "net",
+                    "merchandising_discount", "free_product_discount", "promotion_discount", net.alias("net"),
                     "promotion_id", "loyalty_discount", *keep)
 
 

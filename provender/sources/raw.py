@@ -84,8 +84,11 @@ class RawTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_raw(self.spark, self.root, name)
+            if name not in self._tables:
+                self._tables[name] = read_raw(self.spark, self.root, name)
+            return self._tables[name]
         raise AttributeError(name)
