@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from provender.jobs.orders import OrderFacts
 from provender.plans import customers as pc
+from provender.sources.staging import unique_visits
 
 AS_OF = dt.date(2025, 1, 1)
 FIRST_BRIDGE_WEEK = dt.date(2021, 12, 26)
@@ -60,3 +61,20 @@ def subscription_movements(spark: SparkSession, root: str) -> DataFrame:
 def audience_export(spark: SparkSession, root: str) -> DataFrame:
     f = OrderFacts(spark, root)
     return pc.audience_export(f.raw.members, f.raw.memberships, f.orders)
+
+
+def _profile(f: OrderFacts) -> DataFrame:
+    return pc.customer_profile(f.raw.members, f.raw.memberships, f.orders, unique_visits(f.raw.web_visits))
+
+
+def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    return _profile(OrderFacts(spark, root))
+
+
+def customer_tags(spark: SparkSession, root: str) -> DataFrame:
+    return pc.customer_tags(_profile(OrderFacts(spark, root)), pc.default_tag_rules(AS_OF))
+
+
+def order_buckets(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return pc.order_buckets(f.orders, f.raw.memberships)

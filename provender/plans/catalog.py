@@ -136,3 +136,44 @@ def vendor_order_minimums(details: DataFrame, valid_orders: DataFrame, dimension
     return v.select("vendor_id", "skus", "mean_weight",
                     F.when(F.col("mean_weight") > 0, F.floor(F.lit(VENDOR_MINIMUM_LBS) / F.col("mean_weight")))
                     .cast("bigint").alias("min_order_units"))
+
+
+# --------------------------------------------------------------------------- movements
+
+def inventory_movements(box_versions: DataFrame) -> DataFrame:
+    """Movement log from box history: the first version receives its quantity, each
+    later version moves the difference (picks negative, adjustments positive).  Stock
+    quarantined on receipt (damaged on arrival) adds an offsetting delivery and
+    write-off pair, so received stock and written-off stock both show in the log."""
+    b = box_versions.filter(not_true("deleted"))
+    w = Window.partitionBy("box_id").orderBy("valid_from", "version_key")
+    b = b.withColumn("_prev", F.lag("quantity").over(w)).withColumn("_n", F.row_number().over(w))
+    delta = F.col("quantity") - F.coalesce(F.col("_prev"), F.lit(0))
+    kind = (F.when(F.col("_n") == 1, F.lit("RECEIVED")).when(delta < 0, F.lit("PICKED"))
+            .otherwise(F.lit("ADJUSTED")))
+    damaged = F.when((F.col("_n") == 1) & (F.col("quarantined") > 0), F.col("quarantined"))
+    entries = F.array(
+        F.struct(kind.alias("movement"), delta.alias("units")),
+        F.when(damaged.isNotNull(), F.struct(F.lit("DAMAGED_DELIVERY").alias("movement"), damaged.alias("units"))),
+        F.when(damaged.isNotNull(), F.struct(F.lit("WRITE_OFF").alias("movement"), (-damaged).alias("units"))))
+    m = b.select("box_id", "sku_id", "site_id", "lot_id", "version_key", F.col("valid_from").alias("moved_at"),
+                 F.inline(F.array_compact(entries)))
+    return m.filter(F.col("units") != 0)
+
+
+PLANNING_FEEDS = ("stock", "inbound")
+
+
+def planning_feeds(inventory: DataFrame, box_versions: DataFrame) -> DataFrame:
+    """Planning extracts stacked by feed: available stock per day, SKU and site with
+    negatives clamped at 0, and inbound units per Sunday week, SKU and site."""
+    stock = inventory.groupBy("day", "sku_id", "site_id").agg(F.sum("available").alias("units")) \
+        .select(F.lit("stock").alias("feed"), F.col("day").alias("period_start"), "sku_id", "site_id",
+                F.greatest(F.col("units"), F.lit(0)).cast("bigint").alias("units"))
+    w = Window.partitionBy("box_id").orderBy("valid_from", "version_key")
+    first = box_versions.filter(not_true("deleted")).withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
+    week = F.date_sub(F.to_date("valid_from"), F.dayofweek(F.to_date("valid_from")) - 1)
+    inbound = first.groupBy(week.alias("period_start"), "sku_id", "site_id").agg(
+        F.sum("quantity").cast("bigint").alias("units")).select(
+        F.lit("inbound").alias("feed"), "period_start", "sku_id", "site_id", "units")
+    return stock.unionByName(inbound)

@@ -5,6 +5,7 @@ subscription movements and the ad-audience export."""
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from provender.functions.dates import months_between_boundaries, month_start, utc_date, week_start_sunday
 from provender.functions.text import clean_code, strip_ws
 from provender.functions.units import MONEY, cents_to_money, to_money
+from provender.operators.intervals import any_span_contains
 from provender.operators.windows import global_row_number, ntile_from_row_number
 from provender.sources.staging import not_true
 
@@ -316,3 +318,139 @@ def audience_export(members: DataFrame, memberships: DataFrame, staged_orders: D
     m = m.join(buyers, "customer_id", "left").join(subs, "customer_id", "left")
     return m.select("email", "phone", "postal_code", F.coalesce("is_buyer", F.lit(False)).alias("is_buyer"),
                     F.coalesce("is_subscriber", F.lit(False)).alias("is_subscriber")).distinct()
+
+
+# --------------------------------------------------------------------------- profile
+
+def customer_profile(members: DataFrame, memberships: DataFrame, staged_orders: DataFrame,
+                     visits: DataFrame) -> DataFrame:
+    """The wide customer row: type, member flags, latest browser identity, orders,
+    referrals sent and redeemed, and the email preference with the newest of its three
+    timestamps (opt-in change, profile update, sign-up)."""
+    subs = memberships.groupBy("customer_id").agg(
+        F.bool_or(F.col("cancelled_at").isNull()).alias("is_subscriber"),
+        F.min("created_at").alias("first_subscribed_at"))
+    valid = _valid(staged_orders).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("valid_orders"), F.min("created_at").alias("first_order_at"),
+        F.max("created_at").alias("last_order_at"))
+    identity = visits.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max_by(F.struct(F.col("visitor_token").alias("token"), clean_code("device_type").alias("device")),
+                 F.struct("started_at", "visit_id")).alias("_latest"),
+        F.count(F.lit(1)).alias("visits"))
+    referred = members.filter(F.col("referred_by_customer_id").isNotNull()) \
+        .select(F.col("customer_id").alias("_referred"), F.col("referred_by_customer_id").alias("customer_id"))
+    buyers = _valid(staged_orders).select(F.col("customer_id").alias("_referred")).distinct() \
+        .withColumn("_bought", F.lit(True))
+    referrals = referred.join(buyers, "_referred", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("referrals_sent"), F.count_if(F.coalesce("_bought", F.lit(False))).alias("referrals_redeemed"))
+    m = (members.join(subs, "customer_id", "left").join(valid, "customer_id", "left")
+         .join(identity, "customer_id", "left").join(referrals, "customer_id", "left"))
+
+    def n(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    return m.select(
+        "customer_id", clean_code("customer_type").alias("customer_type"),
+        F.lower(strip_ws("email")).alias("email"), "created_at",
+        F.coalesce("is_subscriber", F.lit(False)).alias("is_subscriber"),
+        F.col("first_subscribed_at").isNotNull().alias("ever_subscribed"), "first_subscribed_at",
+        n("valid_orders").alias("valid_orders"), "first_order_at", "last_order_at",
+        F.col("_latest.token").alias("latest_visitor_token"), F.col("_latest.device").alias("latest_device"),
+        n("visits").alias("visits"),
+        F.col("referred_by_customer_id").isNotNull().alias("was_referred"),
+        n("referrals_sent").alias("referrals_sent"), n("referrals_redeemed").alias("referrals_redeemed"),
+        F.col("email_opt_in").alias("email_opt_in"),
+        F.greatest("email_opt_in_at", "updated_at", "created_at").alias("email_preference_at"),
+    )
+
+
+# --------------------------------------------------------------------------- tags
+
+@dataclass(frozen=True)
+class TagRule:
+    """One marketing tag: emitted for every customer whose predicate is true."""
+
+    tag_id: int
+    key: str
+    purpose: str
+    predicate: Column
+    value: Column | None = None
+
+
+def default_tag_rules(as_of: dt.date) -> list[TagRule]:
+    """Tags over the profile row (see ``customer_profile``)."""
+    days_since = F.datediff(F.lit(as_of), utc_date("last_order_at"))
+    orders = F.col("valid_orders")
+    return [
+        TagRule(1, "ACTIVE_SUBSCRIBER", "lifecycle", F.col("is_subscriber")),
+        TagRule(2, "CANCELLED_SUBSCRIBER", "lifecycle", F.col("ever_subscribed") & ~F.col("is_subscriber")),
+        TagRule(3, "LEAD", "lifecycle", orders == 0),
+        TagRule(4, "ONE_TIME_BUYER", "lifecycle", orders == 1),
+        TagRule(5, "REPEAT_BUYER", "lifecycle", orders >= 2),
+        TagRule(6, "LOYAL_BUYER", "value", orders >= 10),
+        TagRule(7, "LAPSED_90", "winback", (days_since >= 90) & (days_since < 180)),
+        TagRule(8, "LAPSED_180", "winback", days_since >= 180),
+        TagRule(9, "EMAIL_OPT_IN", "channel", F.col("email_opt_in")),
+        TagRule(10, "REFERRED", "acquisition", F.col("was_referred")),
+        TagRule(11, "REFERRER", "advocacy", F.col("referrals_sent") > 0),
+        TagRule(12, "DEVICE", "channel", F.col("latest_device").isNotNull(), F.col("latest_device")),
+        TagRule(13, "CUSTOMER_TYPE", "segment", F.col("customer_type").isNotNull(), F.col("customer_type")),
+        TagRule(14, "TENURE_YEARS", "segment", F.lit(True),
+                F.floor(F.datediff(F.lit(as_of), utc_date("created_at")) / 365).cast("string")),
+    ]
+
+
+def customer_tags(profile: DataFrame, rules: list[TagRule]) -> DataFrame:
+    """All tags in one scan of the profile: each rule contributes a struct when its
+    predicate holds, and ``inline`` turns the surviving structs into rows (no union
+    of one query per tag)."""
+    entries = [F.when(F.coalesce(r.predicate, F.lit(False)),
+                      F.struct(F.lit(r.tag_id).alias("tag_id"), F.lit(r.key).alias("tag_key"),
+                               (r.value if r.value is not None else F.lit(None)).cast("string").alias("tag_value"),
+                               F.lit(r.purpose).alias("purpose")))
+               for r in rules]
+    return profile.select("customer_id", F.inline(F.array_compact(F.array(*entries))))
+
+
+# --------------------------------------------------------------------------- order buckets
+
+ORDER_BUCKET_CLASSES = ("SUBSCRIPTION", "MEMBER_ALC", "ALC", "GIFT", "GIFT_CARD")
+
+
+def order_buckets(staged_orders: DataFrame, memberships: DataFrame, holiday_from: tuple[int, int] = (11, 15),
+                  holiday_to: tuple[int, int] = (12, 31)) -> DataFrame:
+    """One of twenty marketing buckets per valid order: new or repeat, the order class
+    (subscription, one-off by a member, one-off, gift, gift card) and whether it fell
+    in the holiday season; NULL for other orders (bulk, unpaid, cancelled)."""
+    o = _valid(staged_orders).select("order_id", "customer_id", "order_type", "created_at")
+    o = any_span_contains(o, memberships, [("customer_id", "customer_id")], "created_at", "created_at",
+                          "cancelled_at", "_member")
+    w = Window.partitionBy("customer_id").orderBy("created_at", "order_id")
+    o = o.withColumn("_new", F.row_number().over(w) == 1)
+    cls = (F.when(F.col("order_type") == "SUBSCRIPTION", "SUBSCRIPTION")
+           .when((F.col("order_type") == "ALC") & F.col("_member"), "MEMBER_ALC")
+           .when(F.col("order_type") == "ALC", "ALC")
+           .when(F.col("order_type") == "GIFT", "GIFT")
+           .when(F.col("order_type") == "GIFT_CARD", "GIFT_CARD"))
+    md = F.month(utc_date("created_at")) * 100 + F.dayofmonth(utc_date("created_at"))
+    holiday = (md >= holiday_from[0] * 100 + holiday_from[1]) & (md <= holiday_to[0] * 100 + holiday_to[1])
+    label = F.concat_ws("_", F.when(F.col("_new"), "NEW").otherwise("REPEAT"), cls,
+                        F.when(holiday, F.lit("HOLIDAY")).otherwise(F.lit("REGULAR")))
+    labelled = o.select("order_id", F.when(cls.isNotNull(), label).alias("bucket"), "_new", "_member")
+    return staged_orders.select("order_id", "customer_id", "created_at").join(labelled, "order_id", "left").select(
+        "order_id", "customer_id", "created_at", "bucket",
+        F.col("_new").alias("is_new_customer"), F.col("_member").alias("member_at_order"))
+
+
+# --------------------------------------------------------------------------- erasure
+
+def suppress_erasure_requests(members: DataFrame, requests: DataFrame) -> DataFrame:
+    """Members minus those who asked for erasure: a request names its customer by the
+    ``token`` parameter of its link, else by email (trimmed, case ignored)."""
+    token = F.regexp_extract("link", r"[?&]token=([^&#]+)", 1)
+    r = requests.select(F.when(token != "", token).alias("_token"), F.lower(strip_ws("email")).alias("_email"))
+    by_token = members.join(r.filter(F.col("_token").isNotNull()), members["token"] == F.col("_token"), "left_semi")
+    by_email = members.join(r.filter(F.col("_token").isNull() & F.col("_email").isNotNull()),
+                            F.lower(strip_ws(members["email"])) == F.col("_email"), "left_semi")
+    erased = by_token.select("customer_id").unionByName(by_email.select("customer_id")).distinct()
+    return members.join(erased, "customer_id", "left_anti")

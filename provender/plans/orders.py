@@ -325,3 +325,39 @@ def approx_order_value_quantiles(staged_orders: DataFrame, staged_lines: DataFra
     return o.groupBy("site_id", "quarter_start").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
         "site_id", "quarter_start", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"))
+
+
+# --------------------------------------------------------------------------- promotions and channels
+
+def promotion_catalog(staged_lines: DataFrame, staged_credits: DataFrame) -> DataFrame:
+    """One catalogue of promotions keyed by (source, id) from the line and credit
+    systems: first and last use, usage counts, new-member flag and the offers given
+    free under the promotion (its reward items)."""
+    lines = staged_lines.filter(F.col("promotion_id").isNotNull()).select(
+        F.coalesce("promotion_source", F.lit("PROMOTION")).alias("promotion_source"), "promotion_id", "created_at",
+        F.lit(1).alias("_line"), F.lit(0).alias("_credit"), F.lit(False).alias("_new_member"),
+        F.when(F.col("paid_price") == 0, F.col("offer_id")).alias("_reward"), F.lit(None).cast(MONEY).alias("_amount"))
+    credits = staged_credits.filter(F.col("promotion_id").isNotNull()).select(
+        "promotion_source", "promotion_id", "created_at", F.lit(0).alias("_line"), F.lit(1).alias("_credit"),
+        (F.col("credit_type") == "NEW_MEMBER").alias("_new_member"), F.lit(None).cast("bigint").alias("_reward"),
+        F.col("discount").alias("_amount"))
+    u = lines.unionByName(credits)
+    return u.groupBy("promotion_source", "promotion_id").agg(
+        F.min("created_at").alias("first_used_at"), F.max("created_at").alias("last_used_at"),
+        F.sum("_line").alias("lines"), F.sum("_credit").alias("credits"),
+        F.coalesce(F.bool_or("_new_member"), F.lit(False)).alias("is_new_member"),
+        F.sort_array(F.collect_set("_reward")).alias("reward_offer_ids"),
+        F.sum("_amount").cast(MONEY).alias("credit_amount"))
+
+
+def channel_order_items(staged_orders: DataFrame, staged_lines: DataFrame, shipments: DataFrame,
+                        channel: str = "BULK") -> DataFrame:
+    """Lines of one wholesale channel's shipped orders with the order's shipped weight."""
+    o = staged_orders.filter(F.col("order_type") == channel).select("order_id", "customer_id", "site_id",
+                                                                    "created_at")
+    weight = shipments.filter(F.col("shipped_at").isNotNull()).groupBy("order_id").agg(
+        F.sum("weight_lbs").alias("order_weight_lbs"), F.count(F.lit(1)).alias("parcels"))
+    lines = staged_lines.select("line_id", "order_id", "offer_id", "quantity", "paid_price", "product_name")
+    return o.join(weight, "order_id", "inner").join(lines, "order_id", "inner").select(
+        "order_id", "line_id", "customer_id", "site_id", "created_at", "offer_id", F.trim("product_name")
+        .alias("product_name"), "quantity", "paid_price", "parcels", "order_weight_lbs")
