@@ -417,3 +417,96 @@ def sequence_events(flat_events: DataFrame) -> DataFrame:
     """Add the 1-based position of each event within its visit (NULL without a visit),
     numbered per visit and day with per-day offsets so the crawler visit is split."""
     return bucketed_row_number(flat_events, "visit_id", "occurred_at", "event_id", out="sequence_number")
+
+
+# --------------------------------------------------------------------------- landing-page funnels
+
+@dataclass(frozen=True)
+class PathFunnel:
+    """A landing-page funnel: visits that land on one of ``landing_prefixes``, view all
+    ``required_pages``, none of ``forbidden_pages``, and come from no forbidden referrer."""
+
+    name: str
+    landing_prefixes: tuple[str, ...]
+    required_pages: tuple[str, ...] = ()
+    forbidden_pages: tuple[str, ...] = ()
+    forbidden_referrer_hosts: tuple[str, ...] = ()
+    exact: bool = False
+
+
+DEFAULT_PATH_FUNNELS = (
+    PathFunnel("HOME", ("/",), exact=True),
+    PathFunnel("SHOP", ("/shop",), forbidden_pages=("/quiz",)),
+    PathFunnel("PRODUCT", ("/p/",)),
+    PathFunnel("QUIZ", ("/quiz",), required_pages=("/quiz/step-1",)),
+    PathFunnel("GIFT", ("/gift",), forbidden_referrer_hosts=("search.",)),
+)
+PATH_STEPS = (("product_views", "viewed_product"), ("carts", "added_to_cart"), ("checkouts", "started_checkout"),
+              ("orders", "completed_order"))
+
+
+def path_funnels(staged_visits: DataFrame, events: DataFrame,
+                 funnels: Sequence[PathFunnel] = DEFAULT_PATH_FUNNELS) -> DataFrame:
+    """All funnels from one aggregate over events and one pass over visits: each visit
+    emits a row per funnel it qualifies for (``inline``), stacked by funnel and day."""
+    pages = sorted({p for f in funnels for p in (*f.required_pages, *f.forbidden_pages)})
+    page_cols = {p: f"_page_{i}" for i, p in enumerate(pages)}
+    e = events.filter(F.col("visit_id").isNotNull())
+    flags = e.groupBy("visit_id").agg(
+        *[F.bool_or(F.col("name") == n).alias(f"_{c}") for c, n in PATH_STEPS],
+        *[F.bool_or((F.col("name") == "$view") & (F.col("props.page") == p)).alias(c) for p, c in page_cols.items()])
+    v = staged_visits.select("visit_id", "landing_path", utc_date("started_at").alias("visit_date"),
+                             F.lower(url_host("referrer")).alias("_ref_host")).join(flags, "visit_id", "left")
+    rows = []
+    for f in funnels:
+        path = F.coalesce(F.col("landing_path"), F.lit(""))
+        landed = None
+        for prefix in f.landing_prefixes:
+            hit = (path == prefix) if f.exact else path.startswith(prefix)
+            landed = hit if landed is None else landed | hit
+        cond = landed
+        for p in f.required_pages:
+            cond = cond & F.coalesce(F.col(page_cols[p]), F.lit(False))
+        for p in f.forbidden_pages:
+            cond = cond & ~F.coalesce(F.col(page_cols[p]), F.lit(False))
+        for h in f.forbidden_referrer_hosts:
+            cond = cond & ~F.coalesce(F.col("_ref_host").contains(h), F.lit(False))
+        rows.append(F.when(cond, F.struct(F.lit(f.name).alias("funnel"),
+                                          *[F.coalesce(F.col(f"_{c}"), F.lit(False)).alias(c) for c, _ in PATH_STEPS])))
+    stacked = v.select("visit_date", F.inline(F.array_compact(F.array(*rows))))
+    return stacked.groupBy("funnel", "visit_date").agg(
+        F.count(F.lit(1)).alias("visits"), *[F.count_if(c).alias(c) for c, _ in PATH_STEPS])
+
+
+# --------------------------------------------------------------------------- guided flow
+
+def flow_navigation(events: DataFrame, staged_visits: DataFrame, category: str = "quiz") -> DataFrame:
+    """Per step of a guided flow (custom events of one category, labelled step_N):
+    visits reaching it, visits going on to the next step, click-through rate, entry
+    pages, sign-ups, checkouts and abandonment (the visit's last event is this step)."""
+    e = events.filter(F.col("visit_id").isNotNull())
+    step_no = F.regexp_extract(F.col("props.label"), r"^step_(\d+)$", 1)
+    flow = e.filter((F.col("name") == "custom_event") & (F.col("props.category") == category)
+                    & (step_no != "")).select("visit_id", step_no.cast("int").alias("step"), "occurred_at", "event_id")
+    last = e.groupBy("visit_id").agg(F.max_by(F.struct("name", F.col("props.category").alias("category"),
+                                                       F.col("props.label").alias("label")),
+                                              F.struct("occurred_at", "event_id")).alias("_last"),
+                                     F.max("occurred_at").alias("_last_at"),
+                                     F.bool_or(F.col("name") == "signed_up").alias("_signup"),
+                                     F.bool_or(F.col("name") == "started_checkout").alias("_checkout"))
+    per_visit = flow.groupBy("visit_id").agg(F.collect_set("step").alias("_steps"))
+    v = per_visit.join(last, "visit_id").join(staged_visits.select("visit_id", "landing_path"), "visit_id", "left")
+    last_step = F.when((F.col("_last.name") == "custom_event") & (F.col("_last.category") == category),
+                       F.regexp_extract(F.col("_last.label"), r"^step_(\d+)$", 1).cast("int"))
+    rows = v.select("visit_id", "landing_path", "_signup", "_checkout", last_step.alias("_abandoned_at"),
+                    "_steps", F.explode("_steps").alias("step"))
+    rows = rows.withColumn("_continued", F.array_contains("_steps", F.col("step") + 1))
+    a = rows.groupBy("step").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("_continued").alias("continued"),
+        F.count_distinct("landing_path").alias("entry_pages"),
+        F.count_if(F.coalesce("_signup", F.lit(False))).alias("signups"),
+        F.count_if(F.coalesce("_checkout", F.lit(False))).alias("checkouts"),
+        F.count_if(F.col("_abandoned_at") == F.col("step")).alias("abandoned"))
+    return a.select("step", "visits", "continued", (F.col("continued") / F.col("visits")).alias("click_through_rate"),
+                    "entry_pages", "signups", "checkouts", "abandoned",
+                    (F.col("abandoned") / F.col("visits")).alias("abandon_rate"))

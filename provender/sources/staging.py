@@ -198,8 +198,9 @@ def unique_visits(web_visits: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- events
 
 EVENT_PROPERTIES_SCHEMA = (
-    "url string, offer_id bigint, price bigint, quantity bigint, order_id string, reason string, "
-    "changed_by string, member boolean, category string, action string, in_stock boolean, depth bigint, "
+    "url string, page string, offer_id bigint, price bigint, quantity bigint, order_id string, reason string, "
+    "changed_by string, member boolean, category string, action string, label string, in_stock boolean, "
+    "depth bigint, source string, "
     "subscription_id bigint, sentiment string, feedback string, "
     "old_scheduled_arrival_date string, new_scheduled_arrival_date string, "
     "experiments map<string, string>, before string, after string"
