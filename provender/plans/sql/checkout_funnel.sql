@@ -13,7 +13,7 @@ f AS (
         bool_or(name = 'completed_order') AS o
     FROM e GROUP BY visit_id
 )
-SELECT h.visit_id, CAST(h.started_at AS DATE) AS visit_date, f.landed AS s1_landed, f.landed AND f.p AS s2_product,
+SELECT h.visit_id, CAST(timezone('UTC', h.started_at) AS DATE) AS visit_date, f.landed AS s1_landed, f.landed AND f.p AS s2_product,
     f.landed AND f.p AND f.c AS s3_cart, f.landed AND f.p AND f.c AND f.k AS s4_checkout,
     f.landed AND f.p AND f.c AND f.k AND f.y AS s5_payment,
     f.landed AND f.p AND f.c AND f.k AND f.y AND f.o AS s6_order

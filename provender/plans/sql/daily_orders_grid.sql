@@ -11,7 +11,7 @@ v AS (
 days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2022-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)),
 sites AS (SELECT DISTINCT site_id FROM o WHERE site_id IS NOT NULL),
 agg AS (
-    SELECT CAST(created_at AS DATE) AS day, site_id, count(*) AS orders, count(*) FILTER (WHERE first_order) AS firsts,
+    SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, site_id, count(*) AS orders, count(*) FILTER (WHERE first_order) AS firsts,
         sum(shipping_fee_cents) AS fees
     FROM v GROUP BY ALL
 )

@@ -17,8 +17,8 @@ m AS (
 ),
 g AS (
     SELECT order_id,
-        floor(epoch_us(created_at - lag(created_at) OVER (PARTITION BY customer_id ORDER BY created_at, order_id))
-              / 86400000000.0)::INTEGER AS gap
+        floor((epoch_us(created_at) - epoch_us(lag(created_at) OVER (PARTITION BY customer_id ORDER BY created_at,
+              order_id))) / 86400000000.0)::INTEGER AS gap
     FROM o WHERE valid
 )
 SELECT o.order_id, o.customer_id, o.ot = 'ALC' AS is_alc, o.ot = 'SUBSCRIPTION' AS is_subscription,

@@ -1,6 +1,6 @@
 -- Mean days between consecutive valid orders, overall and per order class.
 WITH o AS (
-    SELECT *, nullif(upper(regexp_replace(order_type, '^\s+|\s+$', '', 'g')), '') AS ot, CAST(created_at AS DATE) AS d
+    SELECT *, nullif(upper(regexp_replace(order_type, '^\s+|\s+$', '', 'g')), '') AS ot, CAST(timezone('UTC', created_at) AS DATE) AS d
     FROM (
         SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS rn FROM shop_orders
     ) WHERE rn = 1 AND NOT coalesce(deleted, false) AND paid_at IS NOT NULL AND cancelled_at IS NULL

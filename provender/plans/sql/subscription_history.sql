@@ -15,10 +15,10 @@ o AS (
         AND upper(regexp_replace(order_type, '^\s+|\s+$', '', 'g')) = 'SUBSCRIPTION'
         AND created_at >= TIMESTAMPTZ '2024-10-03 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
 ),
-t AS (SELECT *, CASE WHEN has_open THEN DATE '2025-01-01' ELSE CAST(last_cancel AS DATE) END AS tenure_end FROM m)
+t AS (SELECT *, CASE WHEN has_open THEN DATE '2025-01-01' ELSE CAST(timezone('UTC', last_cancel) AS DATE) END AS tenure_end FROM m)
 SELECT t.customer_id, first_subscription_id, first_subscribed_at, current_subscription_id, subscription_count,
-    cancelled_count, has_open, (tenure_end - CAST(first_subscribed_at AS DATE))::INTEGER AS tenure_days,
-    ((year(tenure_end) * 12 + month(tenure_end)) - (year(first_subscribed_at) * 12 + month(first_subscribed_at)))
+    cancelled_count, has_open, (tenure_end - CAST(timezone('UTC', first_subscribed_at) AS DATE))::INTEGER AS tenure_days,
+    ((year(tenure_end) * 12 + month(tenure_end)) - (year(timezone('UTC', first_subscribed_at)) * 12 + month(timezone('UTC', first_subscribed_at))))
         ::INTEGER AS tenure_months,
     o.customer_id IS NOT NULL AS is_active
 FROM t LEFT JOIN o USING (customer_id)

@@ -1,12 +1,12 @@
 -- Opened and cancelled subscriptions per day, Sunday week and month, with running totals.
 WITH moves AS (
-    SELECT CAST(created_at AS DATE) AS d, 1 AS o, 0 AS c FROM memberships
+    SELECT CAST(timezone('UTC', created_at) AS DATE) AS d, 1 AS o, 0 AS c FROM memberships
     UNION ALL
-    SELECT CAST(cancelled_at AS DATE), 0, -1 FROM memberships WHERE cancelled_at IS NOT NULL
+    SELECT CAST(timezone('UTC', cancelled_at) AS DATE), 0, -1 FROM memberships WHERE cancelled_at IS NOT NULL
 ),
 b AS (
-    SELECT min(CAST(created_at AS DATE)) AS lo,
-        greatest(max(CAST(created_at AS DATE)), max(CAST(cancelled_at AS DATE))) AS hi
+    SELECT min(CAST(timezone('UTC', created_at) AS DATE)) AS lo,
+        greatest(max(CAST(timezone('UTC', created_at) AS DATE)), max(CAST(timezone('UTC', cancelled_at) AS DATE))) AS hi
     FROM memberships
 ),
 grains AS (
