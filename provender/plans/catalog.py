@@ -58,7 +58,7 @@ def sku_dimension(sku_versions: DataFrame) -> DataFrame:
         .withColumn("sub_category", clean_code("sub_category"))
     levels = [["category", "sub_category"], ["category"]]
     s = impute_group_mean(s, _positive("weight_lbs"), levels, "weight_lbs")
-    s = impute_group_mean(s, _positive("cost_cents") / 100.0, levels, "_cost")
+    s = impute_group_mean(s, F.when(F.col("cost_cents") > 0, cents_to_money("cost_cents")), levels, "_cost")
     s = widen_validity(s, "sku_id")
     return s.select(
         "version_key", "sku_id", "vendor_id", "category", "sub_category", "weight_lbs",

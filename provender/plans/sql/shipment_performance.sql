@@ -16,7 +16,7 @@ o AS (
 n AS (SELECT order_id, count(*) AS parcels FROM shipments GROUP BY order_id),
 x AS (
     SELECT s.*, coalesce(s.destination_tz, 'UTC') AS tz,
-        coalesce(s.known / 100.0, round(CAST(coalesce(m1.a, m2.a, m3.a) AS DECIMAL(38, 6)) / 100, 2)) AS postage_v
+        coalesce(s.known / 100.0, round(CAST(coalesce(m1.a, m2.a, m3.a) AS DECIMAL(38, 6)) * 0.01, 2)) AS postage_v
     FROM s LEFT JOIN m1 ON m1.site_id IS NOT DISTINCT FROM s.site_id AND m1.c IS NOT DISTINCT FROM s.c
         AND m1.box_type_id IS NOT DISTINCT FROM s.box_type_id
     LEFT JOIN m2 ON m2.site_id IS NOT DISTINCT FROM s.site_id AND m2.c IS NOT DISTINCT FROM s.c
