@@ -9,6 +9,13 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-ORACLE_SQL: dict[str, str] = {
-    path.stem: path.read_text() for path in sorted(_HERE.glob("*.sql"))
-}
+_TEXT = {path.stem: path.read_text() for path in sorted(_HERE.glob("*.sql"))}
+
+
+def _expand(text: str) -> str:
+    """Statements that build on the revenue waterfall name it as ``__revenue_waterfall__``."""
+    body = "\n".join(line for line in _TEXT["revenue_waterfall"].splitlines() if not line.startswith("--"))
+    return text.replace("__revenue_waterfall__", f"(\n{body}\n)")
+
+
+ORACLE_SQL: dict[str, str] = {name: _expand(text) for name, text in _TEXT.items()}
