@@ -12,10 +12,16 @@ _HERE = Path(__file__).parent
 _TEXT = {path.stem: path.read_text() for path in sorted(_HERE.glob("*.sql"))}
 
 
+# Statements that build on another name it as ``__<name>__``; files starting with "_"
+# are such building blocks only.
+_BLOCKS = ("revenue_waterfall", "_sku_rows")
+
+
 def _expand(text: str) -> str:
-    """Statements that build on the revenue waterfall name it as ``__revenue_waterfall__``."""
-    body = "\n".join(line for line in _TEXT["revenue_waterfall"].splitlines() if not line.startswith("--"))
-    return text.replace("__revenue_waterfall__", f"(\n{body}\n)")
+    for block in _BLOCKS:
+        body = "\n".join(line for line in _TEXT[block].splitlines() if not line.startswith("--"))
+        text = text.replace(f"__{block.lstrip('_')}__", f"(\n{body}\n)")
+    return text
 
 
-ORACLE_SQL: dict[str, str] = {name: _expand(text) for name, text in _TEXT.items()}
+ORACLE_SQL: dict[str, str] = {name: _expand(text) for name, text in _TEXT.items() if not name.startswith("_")}
