@@ -7,24 +7,48 @@ from pyspark.sql import functions as F
 
 # Leading or trailing white space of any kind (Spark's trim removes spaces only).
 _EDGE_WS = r"^\s+|\s+$"
+# The same pattern as a Spark SQL string literal (backslashes escaped).
+_EDGE_WS_SQL = r"'^\\s+|\\s+$'"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# SQL-text forms: a whole projection written as ``selectExpr`` text is built in one
+# call to the JVM instead of one call per function, which keeps plan construction
+# cheap for wide staging projections.
+
+def strip_ws_sql(name: str) -> str:
+    return f"regexp_replace(`{name}`, {_EDGE_WS_SQL}, '')"
+
+
+def clean_code_sql(name: str) -> str:
+    return f"nullif(upper({strip_ws_sql(name)}), '')"
+
+
+def clean_lower_sql(name: str) -> str:
+    return f"nullif(lower({strip_ws_sql(name)}), '')"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    if isinstance(c, str):
+        return F.expr(strip_ws_sql(c))
+    return F.regexp_replace(c, _EDGE_WS, "")
 
 
 def clean_code(c: Column | str) -> Column:
     """Trim all white space and upper-case; an empty result becomes NULL."""
+    if isinstance(c, str):
+        return F.expr(clean_code_sql(c))
     return F.nullif(F.upper(strip_ws(c)), F.lit(""))
 
 
 def clean_lower(c: Column | str) -> Column:
     """Trim all white space and lower-case; an empty result becomes NULL."""
+    if isinstance(c, str):
+        return F.expr(clean_lower_sql(c))
     return F.nullif(F.lower(strip_ws(c)), F.lit(""))
 
 

@@ -13,9 +13,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def cents_to_money_sql(name: str) -> str:
+    return f"cast(cast(`{name}` as decimal(20,0)) / 100 as decimal(18,2))"
+
+
 def cents_to_money(c: Column | str) -> Column:
     """Integer cents to ``decimal(18,2)`` currency units; exact, NULL stays NULL."""
-    return (_col(c).cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
+    if isinstance(c, str):
+        return F.expr(cents_to_money_sql(c))
+    return (c.cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
 
 
 def to_money(c: Column | str) -> Column:
@@ -23,6 +29,10 @@ def to_money(c: Column | str) -> Column:
     return F.round(_col(c), 2).cast(MONEY)
 
 
+def normalize_percent_sql(name: str) -> str:
+    return f"case when `{name}` > 1 then `{name}` / 100.0 else `{name}` end"
+
+
 def normalize_percent(c: Column | str) -> Column:
     """Percent given either as a fraction (0.05) or as a percent (15.0): values above
     1 are divided by 100, others kept, NULL stays NULL."""

@@ -101,30 +101,29 @@ def order_line_pricing(staged_lines: DataFrame, staged_credits: DataFrame, offer
     credits = line_credit_summary(staged_credits)
     l = staged_lines.join(fallback, "line_id", "left").join(credits, "line_id", "left")
 
-    promoted = F.col("promotion_id").isNotNull()
-    unit_list = F.when(promoted & (F.col("list_price") == 0), F.coalesce(F.col("recipe_price"), _zero())) \
-        .otherwise(F.col("list_price"))
-    gross = (unit_list * F.col("quantity")).cast(MONEY)
-    discount = (gross - F.col("paid_price") * F.col("quantity")).cast(MONEY)
-    member = F.when(~promoted & F.col("used_member_pricing"),
-                    F.round(gross * F.lit(MEMBER_DISCOUNT_RATE).cast("decimal(3,2)"), 2)).otherwise(0).cast(MONEY)
-    l = l.select(
-        "line_id", "order_id", "offer_id", "quantity", *keep,
-        gross.alias("gross"),
-        member.alias("member_discount"),
-        F.when(~promoted, discount - member).otherwise(0).cast(MONEY).alias("merchandising_discount"),
-        F.when(promoted & (F.col("paid_price") == 0), discount).otherwise(0).cast(MONEY).alias("free_product_discount"),
-        F.when(promoted & (F.col("paid_price") != 0), discount + F.coalesce(F.col("promo_credit_sum"), _zero()))
-        .otherwise(0).cast(MONEY).alias("promotion_discount"),
-        F.when(F.col("has_promo_credit"), F.col("top_credit_promotion_id")).otherwise(F.col("promotion_id"))
-        .alias("promotion_id"),
-        F.coalesce(F.col("loyalty_credit_sum"), _zero()).cast(MONEY).alias("loyalty_discount"),
-    )
-    net = (F.col("gross") - F.col("member_discount") - F.col("merchandising_discount")
-           - F.col("free_product_discount") - F.col("promotion_discount")).cast(MONEY)
-    return l.select("line_id", "order_id", "offer_id", "quantity", "gross", "member_discount",
-                    "merchandising_discount", "free_product_discount", "promotion_discount", net.alias("net"),
-                    "promotion_id", "loyalty_discount", *keep)
+    gross = ("cast(case when promotion_id is not null and list_price = 0 "
+             "then coalesce(recipe_price, 0) else list_price end * quantity as decimal(18,2))")
+    l = l.selectExpr(
+        "*", f"{gross} as gross",
+        f"cast({gross} - paid_price * quantity as decimal(18,2)) as _discount",
+        f"cast(case when promotion_id is null and used_member_pricing "
+        f"then round({gross} * {MEMBER_DISCOUNT_RATE}bd, 2) else 0 end as decimal(18,2)) as _member")
+    return l.selectExpr(
+        "line_id", "order_id", "offer_id", "quantity", "gross",
+        "_member as member_discount",
+        "cast(case when promotion_id is null then _discount - _member else 0 end as decimal(18,2)) "
+        "as merchandising_discount",
+        "cast(case when promotion_id is not null and paid_price = 0 then _discount else 0 end as decimal(18,2)) "
+        "as free_product_discount",
+        "cast(case when promotion_id is not null and paid_price != 0 "
+        "then _discount + coalesce(promo_credit_sum, 0) else 0 end as decimal(18,2)) as promotion_discount",
+        "cast(gross - _member - case when promotion_id is null then _discount - _member else 0 end "
+        "- case when promotion_id is not null and paid_price = 0 then _discount else 0 end "
+        "- case when promotion_id is not null and paid_price != 0 then _discount + coalesce(promo_credit_sum, 0) "
+        "else 0 end as decimal(18,2)) as net",
+        "case when has_promo_credit then top_credit_promotion_id else promotion_id end as promotion_id",
+        "cast(coalesce(loyalty_credit_sum, 0) as decimal(18,2)) as loyalty_discount",
+        *keep)
 
 
 def credit_bucket(credit_type: Column) -> Column:
@@ -186,56 +185,41 @@ def revenue_waterfall(staged_orders: DataFrame, priced_lines: DataFrame, staged_
     first; the order table drives left joins on order_id (and charge_id for refunds).
     """
     line_sums = priced_lines.groupBy("order_id").agg(
-        F.sum("gross").alias("gross_product"),
-        (-F.sum("member_discount")).alias("member"),
-        (-F.sum("merchandising_discount")).alias("merchandising"),
-        (-F.sum("free_product_discount")).alias("free_product"),
-        (-F.sum("promotion_discount")).alias("item_promotion"),
-        (-F.sum("loyalty_discount")).alias("loyalty_item"),
-    )
-    c = staged_credits.filter(F.col("line_id").isNull() & F.col("order_id").isNotNull()) \
-        .withColumn("bucket", credit_bucket(F.col("credit_type")))
-
-    def bucket_sum(name: str) -> Column:
-        return (-F.sum(F.when(F.col("bucket") == name, F.col("discount")))).alias(name.lower())
-
+        F.expr("sum(gross) as gross_product"), F.expr("-sum(member_discount) as member"),
+        F.expr("-sum(merchandising_discount) as merchandising"), F.expr("-sum(free_product_discount) as free_product"),
+        F.expr("-sum(promotion_discount) as item_promotion"), F.expr("-sum(loyalty_discount) as loyalty_item"))
+    buckets = " ".join(f"when credit_type = '{t}' then {'NULL' if b is None else repr(b)}"
+                       for t, b in CREDIT_BUCKETS.items())
+    c = staged_credits.where("line_id is null and order_id is not null") \
+        .selectExpr("order_id", "discount", f"case {buckets} else 'OTHER' end as bucket")
     credit_sums = c.groupBy("order_id").agg(
-        bucket_sum("FREE_SHIPPING"), bucket_sum("LOYALTY_ORDER"), bucket_sum("NEW_MEMBER"),
-        bucket_sum("GIFT"), bucket_sum("OTHER"),
-        F.max(F.when(F.col("bucket") == "FREE_SHIPPING", F.col("discount") == 0)).alias("_free_ship_zero"),
-    )
-    ref = refunds.select(F.col("charge_id").alias("_charge"), F.col("net_refund"))
+        *[F.expr(f"-sum(case when bucket = '{b}' then discount end) as {b.lower()}")
+          for b in ("FREE_SHIPPING", "LOYALTY_ORDER", "NEW_MEMBER", "GIFT", "OTHER")],
+        F.expr("max(case when bucket = 'FREE_SHIPPING' then discount = 0 end) as _free_ship_zero"))
+    ref = refunds.selectExpr("charge_id as _charge", "net_refund")
     o = staged_orders.select("order_id", "charge_id", "shipping_fee", "expedited_fee", *keep)
     o = o.join(line_sums, "order_id", "left").join(credit_sums, "order_id", "left")
     o = o.join(ref, o["charge_id"] == ref["_charge"], "left")
-
-    def z(name: str) -> Column:
-        return F.coalesce(F.col(name), _zero())
-
-    shipping = (z("shipping_fee") + z("expedited_fee"))
-    free_ship = F.when(F.coalesce(F.col("_free_ship_zero"), F.lit(False)), -shipping).otherwise(z("free_shipping"))
-    net_product = z("gross_product") + z("member") + z("merchandising") + z("free_product") + z("item_promotion") \
-        + z("loyalty_item")
-    o = o.select(
+    z = {c: f"coalesce({c}, 0)" for c in ("gross_product", "member", "merchandising", "free_product",
+                                           "item_promotion", "loyalty_item", "free_shipping", "loyalty_order",
+                                           "new_member", "gift", "other", "net_refund")}
+    shipping = "(coalesce(shipping_fee, 0) + coalesce(expedited_fee, 0))"
+    net_product = " + ".join(z[c] for c in ("gross_product", "member", "merchandising", "free_product",
+                                            "item_promotion", "loyalty_item"))
+    free_ship = f"case when coalesce(_free_ship_zero, false) then -{shipping} else {z['free_shipping']} end"
+    o = o.selectExpr(
         "order_id", *keep,
-        z("gross_product").cast(MONEY).alias("gross_product"),
-        z("member").cast(MONEY).alias("member"),
-        z("merchandising").cast(MONEY).alias("merchandising"),
-        z("free_product").cast(MONEY).alias("free_product"),
-        z("item_promotion").cast(MONEY).alias("item_promotion"),
-        z("loyalty_item").cast(MONEY).alias("loyalty_item"),
-        net_product.cast(MONEY).alias("net_product"),
-        shipping.cast(MONEY).alias("shipping"),
-        free_ship.cast(MONEY).alias("free_shipping"),
-        z("loyalty_order").cast(MONEY).alias("loyalty_order"),
-        z("new_member").cast(MONEY).alias("new_member"),
-        z("gift").cast(MONEY).alias("gift"),
-        z("other").cast(MONEY).alias("other"),
-        (-z("net_refund")).cast(MONEY).alias("refund"),
-    )
-    o = o.withColumn("gross_revenue", (F.col("net_product") + F.col("shipping") + F.col("free_shipping")).cast(MONEY))
-    o = o.withColumn("net_revenue", to_money(F.col("gross_revenue") + F.col("loyalty_order") + F.col("new_member")
-                                             + F.col("gift") + F.col("other") + F.col("refund")))
+        *[f"cast({z[c]} as decimal(18,2)) as {c}" for c in ("gross_product", "member", "merchandising",
+                                                             "free_product", "item_promotion", "loyalty_item")],
+        f"cast({net_product} as decimal(18,2)) as net_product",
+        f"cast({shipping} as decimal(18,2)) as shipping",
+        f"cast({free_ship} as decimal(18,2)) as free_shipping",
+        *[f"cast({z[c]} as decimal(18,2)) as {c}" for c in ("loyalty_order", "new_member", "gift", "other")],
+        f"cast(-{z['net_refund']} as decimal(18,2)) as refund")
+    o = o.selectExpr(
+        "*", "cast(net_product + shipping + free_shipping as decimal(18,2)) as gross_revenue",
+        "cast(round(net_product + shipping + free_shipping + loyalty_order + new_member + gift + other + refund, 2) "
+        "as decimal(18,2)) as net_revenue")
     return o.select(*WATERFALL_COLUMNS, *keep)
 
 

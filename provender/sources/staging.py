@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.dates import utc_date
-from provender.functions.text import clean_code, clean_lower, normalize_postal_code
-from provender.functions.units import cents_to_money, normalize_percent
+from provender.functions.text import clean_code, clean_code_sql, clean_lower, strip_ws_sql
+from provender.functions.units import cents_to_money, cents_to_money_sql, normalize_percent_sql
 from provender.functions.urls import url_host, url_param, url_path
 from provender.operators.keys import latest_per_key, once_per_key
 
@@ -37,14 +37,14 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 def stage_shop_orders(shop_orders: DataFrame) -> DataFrame:
     """One current, typed, conformed row per live order."""
     o = current_orders(shop_orders)
-    return o.select(
+    return o.selectExpr(
         "order_id", "customer_id", "subscription_id", "parent_order_id", "visit_id", "site_id", "charge_id",
-        clean_code("order_type").alias("order_type"),
-        cents_to_money("shipping_fee_cents").alias("shipping_fee"),
-        cents_to_money("expedited_fee_cents").alias("expedited_fee"),
+        f"{clean_code_sql('order_type')} as order_type",
+        f"{cents_to_money_sql('shipping_fee_cents')} as shipping_fee",
+        f"{cents_to_money_sql('expedited_fee_cents')} as expedited_fee",
         "coolant_lbs",
-        normalize_postal_code("postal_code").alias("postal_code"),
-        F.coalesce(F.col("other_brand"), F.lit(False)).alias("other_brand"),
+        f"lpad(substring_index({strip_ws_sql('postal_code')}, '-', 1), 5, '0') as postal_code",
+        "coalesce(other_brand, false) as other_brand",
         "created_at", "paid_at", "completed_at", "cancelled_at", "updated_at",
     )
 
@@ -66,13 +66,13 @@ def valid_orders(shop_orders: DataFrame) -> DataFrame:
 
 def stage_order_lines(order_lines: DataFrame) -> DataFrame:
     """Live order lines with money columns; member pricing defaults to true."""
-    return order_lines.filter(not_true("deleted")).select(
+    return order_lines.filter(not_true("deleted")).selectExpr(
         "line_id", "order_id", "customer_id", "offer_id", "promotion_id",
-        clean_code("promotion_source").alias("promotion_source"),
+        f"{clean_code_sql('promotion_source')} as promotion_source",
         "quantity",
-        cents_to_money("list_price_cents").alias("list_price"),
-        cents_to_money("paid_price_cents").alias("paid_price"),
-        F.coalesce(F.col("used_member_pricing"), F.lit(True)).alias("used_member_pricing"),
+        f"{cents_to_money_sql('list_price_cents')} as list_price",
+        f"{cents_to_money_sql('paid_price_cents')} as paid_price",
+        "coalesce(used_member_pricing, true) as used_member_pricing",
         "product_name", "created_at", "updated_at",
     )
 
@@ -86,19 +86,18 @@ def stage_order_credits(order_credits: DataFrame) -> DataFrame:
 
     Out-of-range percents stay in the output; ``percent_failures`` lists them.
     """
-    source = F.when(F.col("promotion_id").isNotNull() & F.col("promotion_source").isNull(), F.lit("PROMOTION")) \
-        .otherwise(clean_code("promotion_source"))
-    staged = order_credits.filter(not_true("deleted")).select(
+    staged = order_credits.filter(not_true("deleted")).selectExpr(
         "credit_id", "order_id", "line_id", "customer_id", "promotion_id",
-        source.alias("promotion_source"),
-        clean_code("credit_type").alias("credit_type"),
-        cents_to_money("discount_cents").alias("discount"),
-        normalize_percent("discount_percent").alias("discount_percent"),
+        "case when promotion_id is not null and promotion_source is null then 'PROMOTION' "
+        f"else {clean_code_sql('promotion_source')} end as promotion_source",
+        f"{clean_code_sql('credit_type')} as credit_type",
+        f"{cents_to_money_sql('discount_cents')} as discount",
+        f"{normalize_percent_sql('discount_percent')} as discount_percent",
         "description", "created_at",
     )
-    bogus = ((F.col("promotion_source") == BOGUS_ZERO_CREDIT_SOURCE) & F.col("promotion_id").isNotNull()
-             & (F.col("discount") == 0))
-    return staged.filter(~F.coalesce(bogus, F.lit(False)))
+    return staged.filter(
+        f"not coalesce(promotion_source = '{BOGUS_ZERO_CREDIT_SOURCE}' and promotion_id is not null "
+        "and discount = 0, false)")
 
 
 def percent_failures(staged_credits: DataFrame) -> DataFrame:
