@@ -23,6 +23,9 @@ def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[str],
     the partition count) turns local numbers into global ones.
     """
     keys = [*group, *order]
+    # The input is read by the range sampler, the numbering and the group bounds; keep
+    # it cached (memory, spilling to disk) rather than recomputing its lineage each time.
+    df = df.persist()
     ordered = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]) \
         .withColumn("_part", F.spark_partition_id())
     local_w = Window.partitionBy("_part").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
