@@ -10,11 +10,15 @@ last AS (
     SELECT customer_id, max(created_at) AS last_order, max(created_at) FILTER (WHERE ot = 'SUBSCRIPTION') AS last_sub
     FROM o GROUP BY customer_id
 ),
+latest_open AS (
+    SELECT customer_id, upper(regexp_replace(renew_period, '^\s+|\s+$', '', 'g')) AS period FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC, subscription_id DESC) AS n
+        FROM memberships WHERE cancelled_at IS NULL
+    ) WHERE n = 1
+),
 s AS (
-    SELECT customer_id, bool_or(cancelled_at IS NULL) AS has_open,
-        arg_max(upper(regexp_replace(renew_period, '^\s+|\s+$', '', 'g')), (created_at, subscription_id))
-            FILTER (WHERE cancelled_at IS NULL) AS period
-    FROM memberships GROUP BY customer_id
+    SELECT customer_id, bool_or(cancelled_at IS NULL) AS has_open, any_value(lo.period) AS period
+    FROM memberships LEFT JOIN latest_open lo USING (customer_id) GROUP BY customer_id
 ),
 m AS (
     SELECT mb.customer_id, DATE '2025-01-01' - CAST(timezone('UTC', mb.created_at) AS DATE) AS age,
