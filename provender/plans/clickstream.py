@@ -271,7 +271,7 @@ def experiment_conversion(population: DataFrame, visits: DataFrame, valid_with_r
     keys = ["experiment", "variant", "session_date"]
     per_order = so.dropDuplicates([*keys, "order_id"]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"), F.count_if("is_first").alias("first_orders"),
-        F.avg("net_revenue").cast("double").alias("aov"))
+        F.avg(F.col("net_revenue").cast("double")).alias("aov"))
     converting = so.select(*keys, "visitor_token").distinct().groupBy(*keys) \
         .agg(F.count(F.lit(1)).alias("converting_sessions"))
     sessions = population.groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions"))

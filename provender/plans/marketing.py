@@ -39,7 +39,7 @@ def _scorecard_measures() -> list[tuple[str, Column, bool]]:
         ("refunds", vsum("refund"), True),
         ("net_product", vsum("net_product"), True),
         ("net_revenue", vsum("net_revenue"), True),
-        ("average_order_value", F.avg(F.when(valid, F.col("net_revenue"))).cast("double"), False),
+        ("average_order_value", F.avg(F.when(valid, F.col("net_revenue").cast("double"))), False),
     ]
 
 

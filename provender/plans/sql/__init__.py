@@ -14,7 +14,7 @@ _TEXT = {path.stem: path.read_text() for path in sorted(_HERE.glob("*.sql"))}
 
 # Statements that build on another name it as ``__<name>__``; files starting with "_"
 # are such building blocks only.
-_BLOCKS = ("classify_channels", "visit_flags", "revenue_waterfall", "_sku_rows", "sku_dimension", "stage_visits")
+_BLOCKS = ("experiment_population", "classify_channels", "visit_flags", "revenue_waterfall", "_sku_rows", "sku_dimension", "stage_visits")
 
 
 def _expand(text: str) -> str:
