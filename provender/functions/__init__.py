@@ -5,8 +5,6 @@ so it stays inside whole-stage code generation; none runs Python per row.
 """
 
 from provender.functions.dates import (
-    add_calendar_months,
-    days_between,
     local_date,
     month_start,
     months_between_boundaries,
@@ -26,11 +24,9 @@ from provender.functions.urls import url_host, url_param, url_path
 
 __all__ = [
     "MONEY",
-    "add_calendar_months",
     "cents_to_money",
     "clean_code",
     "clean_lower",
-    "days_between",
     "local_date",
     "month_start",
     "months_between_boundaries",

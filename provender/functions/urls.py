@@ -18,10 +18,6 @@ def url_path(c: Column | str) -> Column:
     return F.try_parse_url(_col(c), F.lit("PATH"))
 
 
-def url_query(c: Column | str) -> Column:
-    return F.try_parse_url(_col(c), F.lit("QUERY"))
-
-
 def url_param(c: Column | str, name: str) -> Column:
     """Value of one query parameter; NULL when absent or the URL does not parse."""
     return F.try_parse_url(_col(c), F.lit("QUERY"), F.lit(name))

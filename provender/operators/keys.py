@@ -27,20 +27,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return latest_per_key(df, keys, order, ascending=True)
-
-
 def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop exact replays that share a key (rows equal in the key are copies)."""
     return df.dropDuplicates(list(keys))
 
 
-def position_in_group(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """1-based position of a row within its group (``row_number``)."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*_order(order, True)))
-
-
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate (a global total or mean) to every row.
 

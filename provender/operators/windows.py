@@ -42,6 +42,13 @@ def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[str],
     return numbered.drop("_part", "_local", "_offset", "_global")
 
 
+def conditional_rank(cond: Column, partition: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """1-based running count of qualifying rows within the partition; NULL on rows
+    that do not qualify (a rank among the rows a condition selects)."""
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.when(cond, F.count_if(cond).over(w).cast("int"))
+
+
 def ntile_from_row_number(row_number: Column, group_size: Column, buckets: int) -> Column:
     """SQL ``ntile(buckets)`` from a row's number and its group's size: the first
     ``size % buckets`` tiles hold one row more than the rest."""

@@ -161,9 +161,6 @@ def inventory_movements(box_versions: DataFrame) -> DataFrame:
     return m.filter(F.col("units") != 0)
 
 
-PLANNING_FEEDS = ("stock", "inbound")
-
-
 def planning_feeds(inventory: DataFrame, box_versions: DataFrame) -> DataFrame:
     """Planning extracts stacked by feed: available stock per day, SKU and site with
     negatives clamped at 0, and inbound units per Sunday week, SKU and site."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from provender.functions.dates import months_between_boundaries, month_start, utc_date, week_start_sunday
 from provender.functions.text import clean_code, strip_ws
-from provender.functions.units import MONEY, cents_to_money, to_money
+from provender.functions.units import MONEY, to_money
 from provender.operators.intervals import any_span_contains
 from provender.operators.windows import global_row_number, ntile_from_row_number
 from provender.sources.staging import not_true
@@ -258,7 +258,7 @@ def retention_bridge(valid_with_revenue: DataFrame, first_week: dt.date, as_of:
         F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
 
 
-SUBSCRIPTION_GRAINS = (("day", None), ("week", "week"), ("month", "month"))
+SUBSCRIPTION_GRAINS = ("day", "week", "month")
 
 
 def _period(grain: str, d: Column) -> Column:
@@ -279,7 +279,7 @@ def subscription_movements(memberships: DataFrame) -> DataFrame:
         F.min(utc_date("created_at")).alias("lo"),
         F.greatest(F.max(utc_date("created_at")), F.max(utc_date("cancelled_at"))).alias("hi"))
     out = None
-    for grain, _ in SUBSCRIPTION_GRAINS:
+    for grain in SUBSCRIPTION_GRAINS:
         step = {"day": "INTERVAL 1 DAYS", "week": "INTERVAL 7 DAYS", "month": "INTERVAL 1 MONTHS"}[grain]
         spine = bounds.select(F.explode(F.sequence(_period(grain, F.col("lo")), _period(grain, F.col("hi")),
                                                    F.expr(step))).alias("period_start"))

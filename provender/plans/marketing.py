@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from provender.functions.dates import local_date, utc_date, week_start_sunday
+from provender.functions.dates import local_date, week_start_sunday
 from provender.functions.units import MONEY
 from provender.operators.keys import attach_single_row
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.functions.dates import local_date, quarter_start, utc_date
-from provender.functions.text import clean_code, clean_lower, strip_ws
+from provender.functions.text import clean_code, clean_lower
 from provender.functions.units import MONEY, cents_to_money, to_money
 from provender.operators.intervals import any_span_contains
 from provender.operators.keys import attach_single_row, latest_per_key
@@ -71,32 +71,32 @@ RANK_EVENTS = (("created", "created_at"), ("paid", "paid_at"), ("completed", "co
 PAID_RANKS_COUNT_CANCELLED = ("all", "per_subscription")
 
 
-def conditional_rank(cond: Column, partition: list[str], order: list[Column | str]) -> Column:
-    """1-based running count of qualifying rows; NULL on rows that do not qualify."""
-    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.when(cond, F.count_if(cond).over(w).cast("int"))
-
-
 def order_ranks(staged_orders: DataFrame) -> DataFrame:
-    """24 ranks (6 classes x 4 events) computed in one projection, no self-joins."""
-    o = staged_orders
+    """24 ranks (6 classes x 4 events) computed in one projection, no self-joins.
+
+    Each rank is a running ``count_if`` of the qualifying orders over the customer's
+    orders ordered by that event's time; the projection is written as SQL text so
+    the 24 window expressions are built in one call.
+    """
     member = {
-        "all": F.lit(True),
-        "alc": F.col("order_type") == "ALC",
-        "subscription": F.col("order_type") == "SUBSCRIPTION",
-        "gift": F.col("order_type") == "GIFT",
-        "gift_card": F.col("order_type") == "GIFT_CARD",
-        "per_subscription": F.col("subscription_id").isNotNull(),
+        "all": "true",
+        "alc": "order_type = 'ALC'",
+        "subscription": "order_type = 'SUBSCRIPTION'",
+        "gift": "order_type = 'GIFT'",
+        "gift_card": "order_type = 'GIFT_CARD'",
+        "per_subscription": "subscription_id is not null",
     }
     cols = []
     for cls in RANK_CLASSES:
-        part = ["customer_id", "subscription_id"] if cls == "per_subscription" else ["customer_id"]
+        part = "customer_id, subscription_id" if cls == "per_subscription" else "customer_id"
         for event, ts in RANK_EVENTS:
-            cond = F.coalesce(member[cls], F.lit(False)) & F.col(ts).isNotNull()
+            cond = f"coalesce({member[cls]}, false) and {ts} is not null"
             if event == "paid" and cls not in PAID_RANKS_COUNT_CANCELLED:
-                cond = cond & F.col("cancelled_at").isNull()
-            cols.append(conditional_rank(cond, part, [F.col(ts), F.col("order_id")]).alias(f"{cls}_{event}_rank"))
-    return o.select("order_id", *cols)
+                cond += " and cancelled_at is null"
+            cols.append(f"case when {cond} then cast(count_if({cond}) over (partition by {part} order by {ts}, "
+                        f"order_id rows between unbounded preceding and current row) as int) end "
+                        f"as {cls}_{event}_rank")
+    return staged_orders.selectExpr("order_id", *cols)
 
 
 # --------------------------------------------------------------------------- status history

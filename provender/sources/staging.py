@@ -49,14 +49,6 @@ def stage_shop_orders(shop_orders: DataFrame) -> DataFrame:
     )
 
 
-def with_order_status(orders: DataFrame) -> DataFrame:
-    """Add ``is_paid``, ``is_cancelled`` and ``is_valid`` (paid and not cancelled)."""
-    return (orders
-            .withColumn("is_paid", F.col("paid_at").isNotNull())
-            .withColumn("is_cancelled", F.col("cancelled_at").isNotNull())
-            .withColumn("is_valid", F.col("paid_at").isNotNull() & F.col("cancelled_at").isNull()))
-
-
 def valid_orders(shop_orders: DataFrame) -> DataFrame:
     """Current live orders that are paid and not cancelled."""
     return stage_shop_orders(shop_orders).filter(F.col("paid_at").isNotNull() & F.col("cancelled_at").isNull())
