@@ -11,7 +11,10 @@ from provender.jobs.customers import valid_orders_with_revenue
 from provender.jobs.orders import OrderFacts
 from provender.operators.graph import bipartite_components
 from provender.plans import clickstream as pk
+from provender.session import fresh_path
 from provender.sources import staging as st
+from provender.sources.raw import read_raw
+from provender.sources.writers import overwrite_recent_partitions, write_partitioned, write_table
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -40,14 +43,33 @@ class Clicks(OrderFacts):
 
 
 def stage_visits(spark: SparkSession, root: str) -> DataFrame:
-    return Clicks(spark, root).staged_visits
+    """Stitch the two visit feeds, stage them and write the staged visits table."""
+    path = fresh_path(spark, "stage_visits")
+    write_table(Clicks(spark, root).staged_visits, path)
+    return spark.read.parquet(path)
+
+
+EVENT_CLUSTER = ("visit_id", "customer_id", "event_name")
 
 
 def stage_site_events(spark: SparkSession, root: str) -> DataFrame:
-    """Full build of the typed, sequenced events table."""
+    """Full build of the typed, sequenced events table (the rows the stored table holds)."""
     return site_events(Clicks(spark, root).raw.web_events)
 
 
+def build_site_events_table(spark: SparkSession, root: str, path: str) -> None:
+    """Write the events table partitioned by UTC day, clustered by visit, customer and
+    event name inside each day (the initial full build)."""
+    write_partitioned(site_events(read_raw(spark, root, "web_events")), path, "event_date", EVENT_CLUSTER)
+
+
+def refresh_site_events_table(spark: SparkSession, root: str, path: str, as_of: dt.date, days: int = 2) -> None:
+    """The daily run: recompute the ``days`` latest day partitions up to ``as_of`` from
+    the input and replace exactly those (a listed day with no rows becomes empty)."""
+    overwrite_recent_partitions(spark, site_events(read_raw(spark, root, "web_events")), path, "event_date",
+                                as_of, days=days)
+
+
 def site_events(web_events: DataFrame) -> DataFrame:
     flat = st.flatten_events(st.unique_events(web_events))
     return pk.sequence_events(flat).select(

@@ -10,9 +10,11 @@ from provender.plans import catalog as pcat
 from provender.plans import orders as po
 from provender.plans import profit as pp
 from provender.plans import revenue as rv
-from provender.session import use_utc
+from provender.operators import quality as q
+from provender.session import fresh_path, use_utc
 from provender.sources import staging as st
 from provender.sources.raw import RawTables
+from provender.sources.writers import write_table
 
 
 class OrderFacts:
@@ -67,20 +69,46 @@ class OrderFacts:
             sku_cols=sku_cols))
 
 
+def publish_staged(spark: SparkSession, name: str, table: DataFrame, key: str) -> DataFrame:
+    """Check the key (not NULL, unique), write the staged table below the shared folder
+    and return it read back; a broken key stops the job before anything is written."""
+    failures = q.check_not_null(table, name, key).unionByName(q.check_unique(table, name, key))
+    if failures.limit(1).count() > 0:
+        raise ValueError(f"{name}: {key} is NULL or repeated; the staged table is not written")
+    path = fresh_path(spark, name)
+    write_table(table, path)
+    return spark.read.parquet(path)
+
+
 def stage_shop_orders(spark: SparkSession, root: str) -> DataFrame:
-    return OrderFacts(spark, root).orders
+    """Current orders from the change rows (declared schema), keyed check, written."""
+    return publish_staged(spark, "stage_shop_orders", OrderFacts(spark, root).orders, "order_id")
 
 
 def stage_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return OrderFacts(spark, root).lines
+    return publish_staged(spark, "stage_order_lines", OrderFacts(spark, root).lines, "line_id")
 
 
 def stage_order_credits(spark: SparkSession, root: str) -> DataFrame:
-    return OrderFacts(spark, root).credits
+    """Staged credits, written with their out-of-range percents stored beside them."""
+    credits = OrderFacts(spark, root).credits
+    write_table(st.percent_failures(credits), fresh_path(spark, "stage_order_credits_percent_failures"))
+    return publish_staged(spark, "stage_order_credits", credits, "credit_id")
 
 
 def stage_payment_entries(spark: SparkSession, root: str) -> DataFrame:
-    return OrderFacts(spark, root).payments
+    return publish_staged(spark, "stage_payment_entries", OrderFacts(spark, root).payments, "entry_id")
+
+
+def staged_order_facts(spark: SparkSession, root: str) -> OrderFacts:
+    """Order facts whose four staged tables are written first and read back, so later
+    steps start from the stored staging rather than from the raw change rows."""
+    f = OrderFacts(spark, root)
+    f._memo["orders"] = publish_staged(spark, "stage_shop_orders", f.orders, "order_id")
+    f._memo["lines"] = publish_staged(spark, "stage_order_lines", f.lines, "line_id")
+    f._memo["credits"] = publish_staged(spark, "stage_order_credits", f.credits, "credit_id")
+    f._memo["payments"] = publish_staged(spark, "stage_payment_entries", f.payments, "entry_id")
+    return f
 
 
 def net_refunds(spark: SparkSession, root: str) -> DataFrame:
@@ -97,9 +125,21 @@ def discount_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """The per-order revenue waterfall as one lazy plan over the raw tables."""
     return OrderFacts(spark, root).waterfall()
 
 
+def build_revenue_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The stored pipeline: stage orders, lines, credits and payments first (each
+    key-checked and written), then compute the waterfall from the stored staging and
+    write it.  Returns the written tables read back, by name."""
+    f = staged_order_facts(spark, root)
+    path = fresh_path(spark, "revenue_waterfall")
+    write_table(f.waterfall(), path)
+    return {"stage_shop_orders": f.orders, "stage_order_lines": f.lines, "stage_order_credits": f.credits,
+            "stage_payment_entries": f.payments, "revenue_waterfall": spark.read.parquet(path)}
+
+
 def order_sku_details(spark: SparkSession, root: str) -> DataFrame:
     return OrderFacts(spark, root).sku_details().select(*rv.ORDER_SKU_COLUMNS)
 
@@ -138,7 +178,10 @@ def payments_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partner_extract_orders(spark: SparkSession, root: str) -> DataFrame:
-    return po.partner_extract(OrderFacts(spark, root).orders)
+    """Write the partner's extract of the staged orders and return it."""
+    path = fresh_path(spark, "partner_extract_orders")
+    write_table(po.partner_extract(OrderFacts(spark, root).orders), path)
+    return spark.read.parquet(path)
 
 
 def margin_drivers(spark: SparkSession, root: str) -> DataFrame:

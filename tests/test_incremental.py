@@ -1,7 +1,10 @@
 """Incremental loads, restarts and the publish gate behave like full rebuilds."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -84,3 +87,28 @@ def test_publish_gate_blocks_on_errors_and_passes_warnings(spark, scratch):
 def test_stream_funnel_drops_events_received_too_late(spark, small):
     got = streams.stream_visit_funnel(spark, small)
     assert got.count() == clickstream.checkout_funnel(spark, small).count()
+
+
+def test_stored_revenue_pipeline_equals_the_lazy_plan(spark, small):
+    from provender.jobs import orders
+
+    tables = orders.build_revenue_tables(spark, small)
+    lazy = orders.revenue_waterfall(spark, small)
+    assert _rows(tables["revenue_waterfall"]) == _rows(lazy)
+    assert tables["stage_shop_orders"].count() == orders.OrderFacts(spark, small).orders.count()
+
+
+def test_site_events_table_refresh_replaces_the_latest_days(spark, small, scratch):
+    from provender.jobs import clickstream
+
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    events = pq.read_table(f"{small}/web_events.parquet")
+    recent = events.filter(pc.greater_equal(events["occurred_at"],
+                                            pa.scalar(dt.datetime(2024, 12, 20, tzinfo=dt.timezone.utc))))
+    pq.write_table(recent, f"{source}/web_events.parquet")
+    path = f"{scratch}/events"
+    clickstream.build_site_events_table(spark, source, path)
+    full = _rows(spark.read.parquet(path).select("event_id", "event_date"))
+    clickstream.refresh_site_events_table(spark, source, path, dt.date(2024, 12, 31))
+    assert _rows(spark.read.parquet(path).select("event_id", "event_date")) == full
