@@ -14,7 +14,7 @@ from provender.plans import clickstream as pk
 from provender.session import fresh_path
 from provender.sources import staging as st
 from provender.sources.raw import read_raw
-from provender.sources.writers import overwrite_recent_partitions, write_partitioned, write_table
+from provender.sources.writers import overwrite_recent_partitions, upsert_since_watermark, write_partitioned, write_table
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -164,3 +164,48 @@ def visitor_identity_graph(spark: SparkSession, root: str) -> DataFrame:
     return t.select("visitor_token", F.col("label").alias("identity_id"),
                     F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
                     F.coalesce("tokens", F.lit(1)).cast("bigint").alias("tokens"))
+
+
+ATTRIBUTION_RUNS = (dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+
+
+def _attribution_inputs(spark: SparkSession, root: str, as_of: dt.datetime):
+    raw_visits = read_raw(spark, root, "web_visits").filter(F.col("started_at") < F.lit(as_of))
+    orders = read_raw(spark, root, "shop_orders").filter(F.col("updated_at") < F.lit(as_of))
+    return raw_visits, orders
+
+
+def attribution_run(spark: SparkSession, root: str, target: DataFrame | None, as_of: dt.datetime) -> DataFrame:
+    """One run of the attribution table with the data that arrived before ``as_of``.
+
+    The first run builds every customer.  Later runs take the target's high-water mark
+    (its latest activity time), recompute only customers with visits or order changes
+    past it, and upsert them on customer_id.  Rows carry ``activity_through``, the
+    latest visit or order change the row was computed from.
+    """
+    raw_visits, raw_orders = _attribution_inputs(spark, root, as_of)
+    visits = st.unique_visits(raw_visits)
+    staged = st.stage_visits(raw_visits)
+    rows = pk.customer_attribution(read_raw(spark, root, "members"), visits, st.current_orders(raw_orders), staged,
+                                   pk.classify_channels(staged))
+    activity = (visits.filter(F.col("customer_id").isNotNull()).select("customer_id", F.col("started_at").alias("t"))
+                .unionByName(raw_orders.select("customer_id", F.col("updated_at").alias("t")))
+                .groupBy("customer_id").agg(F.max("t").alias("activity_through")))
+    rows = rows.join(activity, "customer_id", "left")
+    if target is None:
+        return rows
+    mark = target.agg(F.max("activity_through").alias("_mark"))
+    touched = activity.join(mark, F.col("activity_through") > F.col("_mark"), "left_semi").select("customer_id")
+    return upsert_since_watermark(target, rows.join(touched, "customer_id", "left_semi"), ["customer_id"])
+
+
+def customer_attribution_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Two runs of the attribution table, each written to its own path; the second
+    upserts past the first's high-water mark.  Equals a full build at the last run."""
+    base = fresh_path(spark, "customer_attribution")
+    target = None
+    for i, as_of in enumerate(ATTRIBUTION_RUNS):
+        rows = attribution_run(spark, root, target, as_of)
+        write_table(rows, f"{base}/run={i}")
+        target = spark.read.parquet(f"{base}/run={i}")
+    return target.drop("activity_through")

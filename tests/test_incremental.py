@@ -112,3 +112,11 @@ def test_site_events_table_refresh_replaces_the_latest_days(spark, small, scratc
     full = _rows(spark.read.parquet(path).select("event_id", "event_date"))
     clickstream.refresh_site_events_table(spark, source, path, dt.date(2024, 12, 31))
     assert _rows(spark.read.parquet(path).select("event_id", "event_date")) == full
+
+
+def test_incremental_attribution_equals_a_full_build(spark, medium):
+    from provender.jobs import clickstream
+
+    incremental = clickstream.customer_attribution_incremental(spark, medium)
+    full = clickstream.customer_attribution(spark, medium)
+    assert _rows(incremental) == _rows(full.select(*incremental.columns))
