@@ -12,20 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from provender.session import materialize
+
 
 def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str = "row_number",
                       group_size: str = "group_size") -> DataFrame:
     """1-based row number within ``group`` by ``order`` (which must make rows unique),
-    plus the group's size, without a single-task window.
+    plus the group's size, without a single-task window.  Needs ``spark.checkpoint.dir``.
 
     The table is range-partitioned by (group, order); each partition numbers its own
     rows, and a per-partition offset (one row per partition, so its size is bounded by
     the partition count) turns local numbers into global ones.
     """
     keys = [*group, *order]
-    # The input is read by the range sampler, the numbering and the group bounds; keep
-    # it cached (memory, spilling to disk) rather than recomputing its lineage each time.
-    df = df.persist()
+    # The input is read by the range sampler, the numbering and the group bounds: write
+    # it once to the shared folder instead of recomputing its lineage for each pass.
+    df = materialize(df, "ranking_input")
     ordered = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]) \
         .withColumn("_part", F.spark_partition_id())
     local_w = Window.partitionBy("_part").orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "provender", master: str | None = None, conf: dict | None = None) -> SparkSession:
@@ -54,3 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Cuts the lineage when several passes read the same intermediate: it is computed a
+    single time, survives the loss of an executor, and leaves no cached data behind
+    in the session (unlike ``persist``, which every later query's plan is matched
+    against until it is released).
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
