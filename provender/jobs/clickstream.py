@@ -63,11 +63,12 @@ def build_site_events_table(spark: SparkSession, root: str, path: str) -> None:
     write_partitioned(site_events(read_raw(spark, root, "web_events")), path, "event_date", EVENT_CLUSTER)
 
 
-def refresh_site_events_table(spark: SparkSession, root: str, path: str, as_of: dt.date, days: int = 2) -> None:
+def refresh_site_events_table(spark: SparkSession, root: str, path: str, as_of: dt.date, days: int = 2) -> str:
     """The daily run: recompute the ``days`` latest day partitions up to ``as_of`` from
-    the input and replace exactly those (a listed day with no rows becomes empty)."""
-    overwrite_recent_partitions(spark, site_events(read_raw(spark, root, "web_events")), path, "event_date",
-                                as_of, days=days)
+    the input and replace exactly those (a listed day with no rows becomes empty).
+    Returns the table's path, a new one if the columns changed."""
+    return overwrite_recent_partitions(spark, site_events(read_raw(spark, root, "web_events")), path, "event_date",
+                                       as_of, days=days, new_path=fresh_path(spark, "site_events"))
 
 
 def site_events(web_events: DataFrame) -> DataFrame:
