@@ -92,20 +92,20 @@ def visit_flags(visits: DataFrame, activity: DataFrame, valid_orders: DataFrame,
     v = visits.select("visit_id", "customer_id", "ip", "user_agent", "started_at") \
         .join(activity, "visit_id", "left").join(first_valid, "customer_id", "left")
 
-    def n(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
-
-    prior = F.coalesce(F.col("_first_valid") < F.col("started_at"), F.lit(False))
-    engaged = ((n("page_views") >= 2) | (n("clicks") >= 2) | F.coalesce(F.col("max_scroll") >= 25, F.lit(False))
-               | (n("carts") > 0) | (n("checkouts") > 0) | (n("orders") > 0))
-    duration = F.floor((F.unix_micros("last_event_at") - F.unix_micros("first_event_at")) / F.lit(1_000_000))
-    return v.select(
-        "visit_id", is_bot(F.col("user_agent")).alias("is_bot"),
-        F.coalesce(F.col("ip").isin(*internal_ips), F.lit(False)).alias("is_internal"),
-        prior.alias("prior_order"), (~prior).alias("is_prospect"),
-        (n("events") == 1).alias("bounce"), engaged.alias("engaged"),
-        duration.cast("bigint").alias("duration_seconds"),
-        *[n(c).cast("bigint").alias(c) for c in ("events", "page_views", "carts", "orders")],
+    ips = ", ".join(f"'{ip}'" for ip in internal_ips)
+    prior = "coalesce(_first_valid < started_at, false)"
+    engaged = ("coalesce(page_views, 0) >= 2 or coalesce(clicks, 0) >= 2 or coalesce(max_scroll >= 25, false) "
+               "or coalesce(carts, 0) > 0 or coalesce(checkouts, 0) > 0 or coalesce(orders, 0) > 0")
+    return v.selectExpr(
+        "visit_id",
+        "coalesce(lower(user_agent) like '%bot%' or startswith(lower(user_agent), 'python-requests'), false) "
+        "as is_bot",
+        f"coalesce(ip in ({ips}), false) as is_internal" if ips else "false as is_internal",
+        f"{prior} as prior_order", f"not {prior} as is_prospect",
+        "coalesce(events, 0) = 1 as bounce", f"{engaged} as engaged",
+        "cast(floor((unix_micros(last_event_at) - unix_micros(first_event_at)) / 1000000) as bigint) "
+        "as duration_seconds",
+        *[f"cast(coalesce({c}, 0) as bigint) as {c}" for c in ("events", "page_views", "carts", "orders")],
     )
 
 

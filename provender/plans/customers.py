@@ -198,18 +198,19 @@ def cohort_ltv(valid_with_waterfall: DataFrame, members: DataFrame, memberships:
     first_sub = memberships.groupBy("customer_id").agg(F.min("created_at").alias("_first_sub"))
     m = members.select("customer_id", F.col("created_at").alias("_signed_up"))
     o = valid_with_waterfall.join(m, "customer_id", "inner").join(first_sub, "customer_id", "left")
-    sub_known = F.col("_first_sub").isNotNull() & (F.col("_first_sub") <= F.col("created_at"))
-    adjusted = F.col("net_revenue") - F.col("new_member") - F.col("loyalty_item") - F.col("loyalty_order")
-    return o.select(
+    months = "(year({a}) * 12 + month({a})) - (year({b}) * 12 + month({b}))"
+    sub_known = "_first_sub is not null and _first_sub <= created_at"
+    return o.selectExpr(
         "order_id", "customer_id", "created_at",
-        month_start(utc_date("_signed_up")).alias("cohort_month"),
-        F.datediff(utc_date("created_at"), utc_date("_signed_up")).cast("int").alias("customer_age_days"),
-        months_between_boundaries("created_at", "_signed_up").cast("int").alias("customer_age_months"),
-        F.when(sub_known, F.datediff(utc_date("created_at"), utc_date("_first_sub"))).cast("int")
-        .alias("subscription_age_days"),
-        F.when(sub_known, months_between_boundaries("created_at", "_first_sub")).cast("int")
-        .alias("subscription_age_months"),
-        F.col("net_revenue").cast(MONEY).alias("net_revenue"), adjusted.cast(MONEY).alias("adjusted_revenue"),
+        "trunc(to_date(_signed_up), 'month') as cohort_month",
+        "cast(datediff(to_date(created_at), to_date(_signed_up)) as int) as customer_age_days",
+        f"cast({months.format(a='to_date(created_at)', b='to_date(_signed_up)')} as int) as customer_age_months",
+        f"cast(case when {sub_known} then datediff(to_date(created_at), to_date(_first_sub)) end as int) "
+        "as subscription_age_days",
+        f"cast(case when {sub_known} then {months.format(a='to_date(created_at)', b='to_date(_first_sub)')} end "
+        "as int) as subscription_age_months",
+        "cast(net_revenue as decimal(18,2)) as net_revenue",
+        "cast(net_revenue - new_member - loyalty_item - loyalty_order as decimal(18,2)) as adjusted_revenue",
     )
 
 
