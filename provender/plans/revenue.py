@@ -238,16 +238,16 @@ def order_sku_details(priced_lines: DataFrame, offer_components: DataFrame, sku_
     rows = rows.withColumn("_recipe_skus", F.size(F.collect_set("sku_id").over(w_line)))
     rows = sku_version_at(rows, sku_versions_widened(sku_versions), "created_at",
                           [F.col("version_key").alias("sku_version_key"), "price_cents", "cost_cents", *sku_cols])
-    rows = rows.withColumn("sku_quantity", F.col("quantity") * F.col("component_quantity"))
-    rows = rows.withColumn("single_sku", F.col("_recipe_skus") == 1)
-    raw_share = (F.col("price_cents") * F.col("sku_quantity")).cast("double") / (F.col("gross").cast("double") * 100.0)
-    share = F.when(F.col("sku_id").isNull() | F.col("sku_version_key").isNull() | (F.col("quantity") == 0)
-                   | (F.col("gross") == 0) | F.col("single_sku"), F.lit(1.0)) \
-        .otherwise(F.least(F.lit(1.0), raw_share))
-    rows = rows.withColumn("share", share)
-    rows = rows.withColumn("allocated_gross", to_money(F.col("gross").cast("double") * F.col("share")))
-    rows = rows.withColumn("allocated_net", to_money(F.col("net").cast("double") * F.col("share")))
-    rows = rows.withColumn("unit_cost", F.when(F.col("cost_cents") > 0, cents_to_money("cost_cents")))
+    rows = rows.selectExpr("*", "quantity * component_quantity as sku_quantity", "_recipe_skus = 1 as single_sku")
+    share = ("case when sku_id is null or sku_version_key is null or quantity = 0 or gross = 0 or single_sku "
+             "then 1.0D else least(1.0D, cast(price_cents * sku_quantity as double) / (cast(gross as double) * 100.0D)) "
+             "end")
+    rows = rows.selectExpr("*", f"{share} as share")
+    rows = rows.selectExpr(
+        "*", "cast(round(cast(gross as double) * share, 2) as decimal(18,2)) as allocated_gross",
+        "cast(round(cast(net as double) * share, 2) as decimal(18,2)) as allocated_net",
+        "case when cost_cents > 0 then cast(cast(cost_cents as decimal(20,0)) / 100 as decimal(18,2)) end "
+        "as unit_cost")
     return rows.drop("_recipe_skus", "component_quantity")
 
 
