@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.functions.text import clean_code
-from provender.functions.units import MONEY, cents_to_money, to_money
+from provender.functions.units import MONEY, cents_to_money
 from provender.operators.intervals import in_interval, widen_validity
 from provender.operators.keys import latest_per_key
 
