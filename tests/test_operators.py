@@ -40,3 +40,19 @@ def test_conditional_rank_counts_only_qualifying_rows(spark):
     df = spark.createDataFrame([(1, 1, True), (1, 2, False), (1, 3, True), (2, 1, True)], "c int, t int, ok boolean")
     got = df.select("c", "t", conditional_rank(F.col("ok"), ["c"], ["t"]).alias("r"))
     assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 1), (1, 2, None), (1, 3, 2), (2, 1, 1)]
+
+
+def test_running_balance_ties_share_one_total(spark):
+    from decimal import Decimal
+
+    from provender.plans.ledgers import store_credit_awards
+
+    t1, t2 = dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 1, 2, tzinfo=UTC)
+    credits = spark.createDataFrame(
+        [(1, 5, None, t1, Decimal("100.00"), "STORE_CREDIT"), (2, 5, None, t2, Decimal("-30.00"), "STORE_CREDIT"),
+         (3, 5, None, t2, Decimal("-20.00"), "STORE_CREDIT")],
+        "credit_id bigint, customer_id bigint, order_id bigint, created_at timestamp, discount decimal(18,2), "
+        "credit_type string")
+    orders = spark.createDataFrame([], "order_id bigint, order_type string")
+    got = sorted((r.credit_id, r.running_amount) for r in store_credit_awards(credits, orders).collect())
+    assert [v for _, v in got] == [Decimal("100.00"), Decimal("50.00"), Decimal("50.00")]
