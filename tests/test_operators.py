@@ -56,3 +56,40 @@ def test_running_balance_ties_share_one_total(spark):
     orders = spark.createDataFrame([], "order_id bigint, order_type string")
     got = sorted((r.credit_id, r.running_amount) for r in store_credit_awards(credits, orders).collect())
     assert [v for _, v in got] == [Decimal("100.00"), Decimal("50.00"), Decimal("50.00")]
+
+
+def test_funnel_tests_presence_not_order(spark):
+    from provender.plans.clickstream import cumulative_steps, funnel_flags
+
+    t = [dt.datetime(2024, 5, 1, 10, m, tzinfo=UTC) for m in range(3)]
+    events = spark.createDataFrame([(1, 9, "$view", t[0]), (2, 9, "added_to_cart", t[1]), (3, 9, "viewed_product", t[2])],
+                                   "event_id bigint, visit_id bigint, name string, occurred_at timestamp")
+    r = cumulative_steps(funnel_flags(events)).first()
+    assert (r.s1_landed, r.s2_product, r.s3_cart, r.s4_checkout) == (True, True, True, False)
+
+
+def test_attribution_window_is_ten_days(spark):
+    # Made-up members, visits and orders for the test.
+    from provender.plans.clickstream import classify_channels, customer_attribution
+    from provender.sources import raw
+    from provender.sources.staging import current_orders, stage_visits, unique_visits
+
+    signup = dt.datetime(2024, 3, 1, 12, tzinfo=UTC)
+    members = spark.createDataFrame([(1, "t1", None, None, None, None, None, None, None, signup, signup),
+                                     (2, "t2", None, None, None, None, None, None, None, signup, signup)],
+                                    raw.SCHEMAS["members"])
+    visit_rows = []
+    for vid, cust, day in ((11, 1, 1), (12, 1, 11), (21, 2, 1), (22, 2, 12)):
+        visit_rows.append((vid, f"v{vid}", "b", cust, "10.0.0.1", "https://shop.example.com/", "", None, None, None,
+                           "Desktop", "Mozilla", dt.datetime(2024, 3, day, 13, tzinfo=UTC), "live"))
+    visits = spark.createDataFrame(visit_rows, raw.SCHEMAS["web_visits"])
+    order_rows = []
+    for oid, cust, vid, day in ((101, 1, 12, 11), (201, 2, 22, 12)):
+        at = dt.datetime(2024, 3, day, 14, tzinfo=UTC)
+        order_rows.append((oid, cust, None, None, vid, 1, None, "ALC", 0, None, None, None, None, at, at, at, None, at,
+                           None))
+    orders = spark.createDataFrame(order_rows, raw.SCHEMAS["shop_orders"])
+    staged = stage_visits(visits)
+    got = customer_attribution(members, unique_visits(visits), current_orders(orders), staged, classify_channels(staged))
+    assert sorted((r.customer_id, r.attributed_visit_id, r.rule) for r in got.collect()) == [
+        (1, 11, "first_visit"), (2, 22, "order_visit")]
