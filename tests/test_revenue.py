@@ -73,3 +73,17 @@ def test_waterfall_adds_up(spark, medium):
                    + F.col("gift") + F.col("other") + F.col("refund"))
     assert bad.count() == 0
     assert w.count() == w.select("order_id").distinct().count()
+
+
+def test_bundle_shares_are_capped_not_normalised(spark):
+    # A made-up bundle: line gross 50, two SKUs each priced 30 at order time.
+    t_from = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    components = frame(spark, "offer_components", [(10, 1, 1, t_from, None), (10, 2, 1, t_from, None)])
+    skus = frame(spark, "sku_versions", [
+        ("k1", 1, 5, "BEEF", None, "a", 1.0, 3000, 1000, False, t_from, t_from, None, None),
+        ("k2", 2, 5, "BEEF", None, "b", 1.0, 3000, 1000, False, t_from, t_from, None, None)])
+    lines = st.stage_order_lines(frame(spark, "order_lines", [line(11, 1, 5000, 5000, 1, member=False)]))
+    credits = st.stage_order_credits(frame(spark, "order_credits", []))
+    priced = rv.order_line_pricing(lines, credits, components, skus, keep=("created_at",))
+    got = sorted((r.sku_id, r.share, r.allocated_gross) for r in rv.order_sku_details(priced, components, skus).collect())
+    assert got == [(1, 0.6, Decimal("30.00")), (2, 0.6, Decimal("30.00"))]
