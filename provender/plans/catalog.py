@@ -22,22 +22,27 @@ def _positive(c: str) -> Column:
     return F.when(F.col(c) > 0, F.col(c))
 
 
-def impute_group_mean(df: DataFrame, value: Column, levels: list[list[str]], out: str) -> DataFrame:
-    """Fill a missing value with the mean over the first grouping level that has one,
+def impute_group_means(df: DataFrame, values: dict[str, Column], levels: list[list[str]]) -> DataFrame:
+    """Fill missing values with the mean over the first grouping level that has one,
     falling back through coarser levels to the whole table (NULL keys group together).
 
-    Each level is an aggregate joined back on its keys (no window over a handful of
-    category values, which would put a whole category in one task)."""
-    d = df.withColumn("_val", value)
-    fill = []
+    All columns are imputed together: one aggregate per level, joined back on its keys
+    (no window over a handful of category values, which would put a whole category in
+    one task), and one whole-table mean attached as a single row."""
+    raw = {out: f"_imp_val_{i}" for i, out in enumerate(values)}
+    d = df.select("*", *[expr.alias(raw[out]) for out, expr in values.items()])
+    fills: dict[str, list[Column]] = {out: [] for out in values}
     for i, keys in enumerate(levels):
-        renamed = {k: f"_k{i}_{k}" for k in keys}
-        means = d.groupBy(*keys).agg(F.avg("_val").alias(f"_m{i}")).withColumnsRenamed(renamed)
+        renamed = {k: f"_imp_k{i}_{k}" for k in keys}
+        means = d.groupBy(*keys).agg(*[F.avg(raw[out]).alias(f"_imp_m{i}_{raw[out]}") for out in values]) \
+            .withColumnsRenamed(renamed)
         d = d.join(means, [d[k].eqNullSafe(means[renamed[k]]) for k in keys], "left").drop(*renamed.values())
-        fill.append(F.col(f"_m{i}"))
-    d = attach_single_row(d, d.agg(F.avg("_val").alias("_mall")))
-    d = d.withColumn(out, F.coalesce(F.col("_val"), *fill, F.col("_mall")))
-    return d.drop("_val", "_mall", *[f"_m{i}" for i in range(len(levels))])
+        for out in values:
+            fills[out].append(F.col(f"_imp_m{i}_{raw[out]}"))
+    d = attach_single_row(d, d.agg(*[F.avg(raw[out]).alias(f"_imp_all_{raw[out]}") for out in values]))
+    d = d.withColumns({out: F.coalesce(F.col(raw[out]), *fills[out], F.col(f"_imp_all_{raw[out]}")) for out in values})
+    helpers = [c for c in d.columns if c.startswith("_imp_")]
+    return d.drop(*helpers)
 
 
 def live_sku_versions(sku_versions: DataFrame) -> DataFrame:
@@ -57,8 +62,8 @@ def sku_dimension(sku_versions: DataFrame) -> DataFrame:
     s = live_sku_versions(sku_versions).withColumn("category", clean_code("category")) \
         .withColumn("sub_category", clean_code("sub_category"))
     levels = [["category", "sub_category"], ["category"]]
-    s = impute_group_mean(s, _positive("weight_lbs"), levels, "weight_lbs")
-    s = impute_group_mean(s, F.when(F.col("cost_cents") > 0, cents_to_money("cost_cents")), levels, "_cost")
+    s = impute_group_means(s, {"weight_lbs": _positive("weight_lbs"),
+                               "_cost": F.when(F.col("cost_cents") > 0, cents_to_money("cost_cents"))}, levels)
     s = widen_validity(s, "sku_id")
     return s.select(
         "version_key", "sku_id", "vendor_id", "category", "sub_category", "weight_lbs",
