@@ -181,3 +181,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return signed.select("doc_id", "n_shingles").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")) \
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Rows that repeat both doc_id and text are reduced to one.
+    """
+    copies = near_duplicates(docs, width, percent).filter(~F.col("kept")).select("doc_id").distinct()
+    row, again = F.struct("*").alias("row"), F.xxhash64("text").alias("text_key")
+    return docs.join(copies, "doc_id", "left_anti").select(row, "doc_id", again).withColumn(
+        "number", F.expr("row_number() over (partition by doc_id, text_key order by doc_id)")) \
+        .filter("number = 1").select("row.*")
