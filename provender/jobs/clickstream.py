@@ -68,7 +68,16 @@ def refresh_site_events_table(spark: SparkSession, root: str, path: str, as_of:
     the input and replace exactly those (a listed day with no rows becomes empty).
     Returns the table's path, a new one if the columns changed."""
     return overwrite_recent_partitions(spark, site_events(read_raw(spark, root, "web_events")), path, "event_date",
-                                       as_of, days=days, new_path=fresh_path(spark, "site_events"))
+                                       as_of, days=days, new_path=fresh_path(spark, "site_events"), cluster=EVENT_CLUSTER)
+
+
+def stored_site_events(spark: SparkSession, root: str) -> DataFrame:
+    """Build the events table, run the refresh of its two latest days and read it back."""
+    path = fresh_path(spark, "site_events")
+    build_site_events_table(spark, root, path)
+    last = spark.read.parquet(path).agg(F.max("event_date")).first()[0]
+    table = spark.read.parquet(refresh_site_events_table(spark, root, path, last) if last else path)
+    return table.select(stage_site_events(spark, root).columns)
 
 
 def site_events(web_events: DataFrame) -> DataFrame:
@@ -156,8 +165,7 @@ def visitor_identity_graph(spark: SparkSession, root: str) -> DataFrame:
     """Browsers and accounts seen together in visits, linked into identities."""
     c = Clicks(spark, root)
     v = c.visits.select("visitor_token", "customer_id")
-    edges = v.filter(F.col("visitor_token").isNotNull() & F.col("customer_id").isNotNull()).distinct()
-    tokens, customers = bipartite_components(edges, "visitor_token", "customer_id", "customer_id")
+    tokens, customers = bipartite_components(v, "visitor_token", "customer_id")
     sizes_c = customers.groupBy("label").agg(F.count(F.lit(1)).alias("customers"))
     sizes_t = tokens.groupBy("label").agg(F.count(F.lit(1)).alias("tokens"))
     all_tokens = v.filter(F.col("visitor_token").isNotNull()).select("visitor_token").distinct()

@@ -140,6 +140,11 @@ def build_revenue_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]
             "stage_payment_entries": f.payments, "revenue_waterfall": spark.read.parquet(path)}
 
 
+def stored_revenue_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """The waterfall table as the stored pipeline writes it."""
+    return build_revenue_tables(spark, root)["revenue_waterfall"]
+
+
 def order_sku_details(spark: SparkSession, root: str) -> DataFrame:
     return OrderFacts(spark, root).sku_details().select(*rv.ORDER_SKU_COLUMNS)
 

@@ -25,11 +25,10 @@ def global_row_number(df: DataFrame, group: Sequence[str], order: Sequence[str],
     the partition count) turns local numbers into global ones.
     """
     keys = [*group, *order]
-    # The input is read by the range sampler, the numbering and the group bounds: write
-    # it once to the shared folder instead of recomputing its lineage for each pass.
-    df = materialize(df, "ranking_input")
-    ordered = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]) \
-        .withColumn("_part", F.spark_partition_id())
+    # Store each row's range number: numbering, offsets and group bounds must agree on it,
+    # and separately planned passes may merge or cut partitions differently.
+    ordered = materialize(df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
+                          .withColumn("_part", F.spark_partition_id()), "ranking_input")
     local_w = Window.partitionBy("_part").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
     numbered = ordered.withColumn("_local", F.row_number().over(local_w))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

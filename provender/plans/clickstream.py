@@ -23,6 +23,7 @@ from provender.functions.units import cents_to_money
 from provender.functions.urls import url_host
 from provender.operators.intervals import any_span_contains, in_interval
 from provender.operators.windows import bucketed_row_number, sessionize
+from provender.session import materialize
 
 SESSION_GAP_MINUTES = 420
 INTERNAL_IPS = ("100.64.17.9",)
@@ -290,19 +291,24 @@ def experiment_conversion(population: DataFrame, visits: DataFrame, valid_with_r
 NUMERIC_VARIANT_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def json_leaves(df: DataFrame, keys: Sequence[str], doc: Column, max_depth: int = 6) -> DataFrame:
-    """Leaves of a JSON object as (keys..., path, value variant), nested keys joined by '.'."""
-    level = df.select(*keys, F.explode(F.from_json(doc, "map<string, variant>")).alias("path", "value"))
-    leaves = None
-    for _ in range(max_depth):
-        kind = F.expr("schema_of_variant(value)")
-        is_object = kind.startswith("OBJECT")
-        done = level.filter(~is_object)
-        leaves = done if leaves is None else leaves.unionByName(done)
-        nested = F.expr("try_variant_get(value, '$', 'map<string, variant>')")
-        level = level.filter(is_object).select(*keys, "path", F.explode(nested).alias("_k", "_v")) \
-            .select(*keys, F.concat_ws(".", "path", "_k").alias("path"), F.col("_v").alias("value"))
-    return leaves
+# Braces of a JSON text outside its strings, and the deepest level they reach.
+BRACES = r"""regexp_replace(regexp_replace({doc}, '"(\\\\.|[^"\\\\])*"', ''), '[^{{}}]', '')"""
+JSON_DEPTH = ("aggregate(split(" + BRACES + ", ''), named_struct('now', 0, 'most', 0), (d, c) -> named_struct("
+              "'now', d.now + if(c = '{{', 1, if(c = '}}', -1, 0)), "
+              "'most', greatest(d.most, d.now + if(c = '{{', 1, 0))), d -> d.most)")
+
+
+def json_leaves(doc: str, depth: int) -> Column:
+    """Leaves of a JSON object of at most ``depth`` levels, as an array of (key, value
+    variant) with nested keys joined by '.'."""
+    leaves = F.expr(f"map_entries(from_json({doc}, 'map<string, variant>'))")
+    for _ in range(depth - 1):
+        leaves = F.flatten(F.transform(leaves, lambda leaf: F.when(
+            F.schema_of_variant(leaf["value"]).startswith("OBJECT"),
+            F.transform(F.map_entries(F.try_variant_get(leaf["value"], "$", "map<string, variant>")), lambda part: F.struct(
+                F.concat_ws(".", leaf["key"], part["key"]).alias("key"), part["value"].alias("value"))))
+            .otherwise(F.array(leaf))))
+    return F.filter(leaves, lambda leaf: ~F.schema_of_variant(leaf["value"]).startswith("OBJECT"))
 
 
 def _leaf_parts(prefix: str) -> list[Column]:
@@ -319,11 +325,11 @@ def filter_changes(events: DataFrame) -> DataFrame:
     """One row per filter leaf added or modified between the before and after states."""
     e = events.filter((F.col("name") == "filter_changed") & F.col("props.before").startswith("{")
                       & F.col("props.after").startswith("{")).select("event_id", "props.before", "props.after")
-    before = json_leaves(e, ["event_id"], F.col("before")).select(
-        "event_id", "path", F.col("value").alias("before_value"))
-    after = json_leaves(e, ["event_id"], F.col("after")).select(
-        "event_id", "path", F.col("value").alias("after_value"))
-    j = after.join(before, ["event_id", "path"], "left")
+    e = materialize(e, "filter_states")  # read for its depth, then flattened
+    depth = e.agg(F.max(F.greatest(*(F.expr(JSON_DEPTH.format(doc=c)) for c in ("before", "after"))))).first()[0] or 1
+    j = e.select("event_id", json_leaves("before", depth).alias("old"), F.explode(json_leaves("after", depth)).alias("leaf")) \
+        .select("event_id", F.col("leaf.key").alias("path"), F.col("leaf.value").alias("after_value"),
+                F.expr("try_element_at(filter(old, x -> x.key = leaf.key), 1).value").alias("before_value"))
     changed = F.to_json("before_value") != F.to_json("after_value")
     j = j.withColumn("change", F.when(F.col("before_value").isNull(), F.lit("added"))
                      .when(changed, F.lit("modified")))

@@ -150,9 +150,8 @@ def daily_orders_grid(staged_orders: DataFrame, start: dt.date, end: dt.date) ->
 # --------------------------------------------------------------------------- payments
 
 def payments_reconciliation(staged_orders: DataFrame, staged_payments: DataFrame) -> DataFrame:
-    """Full outer match of valid orders' charge ids against processor charges."""
-    left = (staged_orders.filter(F.col("paid_at").isNotNull() & F.col("cancelled_at").isNull()
-                                 & F.col("charge_id").isNotNull())
+    """Full outer match of orders' charge ids, cancelled orders included, against processor charges."""
+    left = (staged_orders.filter(F.col("charge_id").isNotNull())
             .groupBy(F.col("charge_id").alias("_o_charge")).agg(F.min("order_id").alias("_o_order")))
     right = (first_charge_per_id(staged_payments)
              .select(F.col("charge_id").alias("_l_charge"), F.col("order_id").alias("_l_order"),
@@ -217,7 +216,7 @@ def shipment_performance(shipments: DataFrame, shop_orders: DataFrame) -> DataFr
         F.col("_known").isNull().alias("postage_imputed"),
         (F.col("coolant_lbs") / F.col("_parcels")).alias("coolant_lbs"),
         F.datediff(delivered, local_date("shipped_at", tz)).cast("int").alias("transit_days"),
-        F.greatest(late, F.lit(0)).cast("int").alias("days_late"),
+        F.when(late.isNotNull(), F.greatest(late, F.lit(0))).cast("int").alias("days_late"),
     )
 
 

@@ -1,9 +1,8 @@
--- Full outer match of valid orders' charge ids and processor charges.
+-- Full outer match of orders' charge ids and processor charges.
 WITH o AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS rn FROM shop_orders
-    ) WHERE rn = 1 AND NOT coalesce(deleted, false) AND paid_at IS NOT NULL AND cancelled_at IS NULL
-        AND charge_id IS NOT NULL
+    ) WHERE rn = 1 AND NOT coalesce(deleted, false) AND charge_id IS NOT NULL
 ),
 l AS (
     SELECT charge_id, amount_cents,

@@ -25,6 +25,7 @@ x AS (
 SELECT x.shipment_id, x.order_id, x.c AS carrier, x.postage_v::DECIMAL(18, 2) AS postage, x.known IS NULL AS postage_imputed,
     o.coolant_lbs / n.parcels AS coolant_lbs,
     (CAST(timezone(x.tz, x.delivered_at) AS DATE) - CAST(timezone(x.tz, x.shipped_at) AS DATE))::INTEGER AS transit_days,
-    greatest(CAST(timezone(x.tz, x.delivered_at) AS DATE) - CAST(timezone(x.tz, x.estimated_delivery_at) AS DATE), 0)
-        ::INTEGER AS days_late
+    CASE WHEN x.delivered_at IS NOT NULL AND x.estimated_delivery_at IS NOT NULL THEN
+        greatest(CAST(timezone(x.tz, x.delivered_at) AS DATE) - CAST(timezone(x.tz, x.estimated_delivery_at) AS DATE), 0)
+    END::INTEGER AS days_late
 FROM x LEFT JOIN o USING (order_id) LEFT JOIN n USING (order_id)

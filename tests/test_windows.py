@@ -48,3 +48,10 @@ def test_distributed_ntile_equals_sql_ntile(spark):
     plain = df.withColumn("expected", F.ntile(100).over(w))
     diff = got.join(plain.select("k", "expected"), "k").filter(F.col("tile") != F.col("expected"))
     assert diff.count() == 0
+
+
+def test_row_numbers_of_many_rows_lose_none(spark):
+    df = spark.range(400_000).selectExpr("id as k", "id % 7919 as v", "repeat('x', 60) as pad", "id % 2 = 0 as g")
+    ranked = global_row_number(df, ["g"], ["v", "k"], out="rn", group_size="n")
+    got = ranked.groupBy("g").agg(F.count("*").alias("rows"), F.countDistinct("rn").alias("numbers"), F.max("rn").alias("top"))
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [(200_000, 200_000, 200_000)] * 2
