@@ -63,8 +63,8 @@ class Templates:
                 if size <= len(own) < 2 * size:
                     self.keys[size] += [(int(keys[band, at]), band, number, at) for at in {0, len(own) - size} for band in range(BANDS)]
 
-    def matches(self, shingles: np.ndarray) -> dict[tuple[int, int], float]:
-        """(template, first shingle) and the share contained, for all confirmed windows."""
+    def matches(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
+        """For each (document, template) confirmed: the share contained and where the match begins."""
         places = set()
         for size, keys in window_keys(shingles, self.sizes):
             for band in range(BANDS):
@@ -76,29 +76,28 @@ class Templates:
                     flags = np.zeros(1 << 16, bool)
                     flags[np.array([*wanted], np.uint64) >> np.uint64(48)] = True
                     for at in np.flatnonzero(flags[keys[band] >> np.uint64(48)]):
-                        places.update((number, int(at) - offset) for number, offset in wanted.get(int(keys[band, at]), ()))
-        found = {}
-        for number, at in sorted(places):
-            own = self.sets[number]
-            near = shingles[max(0, at - len(own) // 4): at + len(own) + len(own) // 4]
+                        for number, offset in wanted.get(int(keys[band, at]), ()):
+                            doc = int(np.searchsorted(bounds, at, "right")) - 1
+                            places.add((doc, number, int(at) - offset))
+        best = {}
+        for doc, number, at in sorted(places):
+            own, first = self.sets[number], int(bounds[doc])
+            slack = len(own) // 4
+            near = shingles[max(first, at - slack): min(int(bounds[doc + 1]), at + len(own) + slack)]
             contained = float(np.isin(own, near).mean())
-            if contained >= self.share:
-                found[number, at] = contained
-        return found
+            if contained >= self.share and contained > best.get((doc, number), (0.0, 0))[0]:
+                best[doc, number] = contained, max(0, at - first)
+        return best
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 values, bounds = Words(part.column("text"), lower=True).shingles(WIDTH)
-                best = {}
-                for (number, at), contained in self.matches(values).items():
-                    doc = int(np.searchsorted(bounds, max(at, 0), "right")) - 1
-                    found = (contained, -(at - int(bounds[doc])))
-                    best[doc, number] = max(best.get((doc, number), (0.0, 0)), found)
+                best = self.matches(values, bounds)
                 docs = pa.array([d for d, _ in best], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()).take(docs), pa.array([self.names[n] for _, n in best], pa.string()),
-                     pa.array([max(0, -at) for _, at in best.values()], pa.int64()),
+                     pa.array([at for _, at in best.values()], pa.int64()),
                      pa.array([c for c, _ in best.values()], pa.float64())], ["doc_id", "license", "word", "contained"])
 
 
