@@ -3,8 +3,8 @@
 The model predicts each character from the three before it, with interpolated modified
 Kneser-Ney smoothing.  Bytes fall into 64 classes, so however much text there is, at most
 64**4 sequences exist.  They are counted where the text lies, summed by sequence, and joined
-to the totals of their contexts, order by order; the finished probabilities (64 MB at most)
-go to all tasks, which give every document its perplexity in one pass.
+to the totals of their contexts, order by order; the finished probabilities (16 MB, one byte
+each) go to all tasks, which give every document its perplexity in one pass.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -22,6 +23,7 @@ from provender.llm.words import slices
 from provender.session import materialize
 
 ORDER, BITS = 4, 6
+STEPS = 16  # surprise is stored in steps of 1/16
 MARKS = "#$%&*|<>{}[]()=+/\\!?.,;:'\"-_"
 
 
@@ -77,7 +79,10 @@ def count_sequences(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame) -> np.ndarray:
-    """Natural logarithm of the probability of each sequence's last class, from all of ``docs``."""
+    """Surprise at each sequence's last class, learned from all of ``docs``.
+
+    That is the negative logarithm of its probability, in steps of 1/16.
+    """
     grams, levels = materialize(count_sequences(docs), "sequence_counts"), []
     for order in range(ORDER, 0, -1):
         n = [x or 0 for x in grams.agg(*(F.count_if(F.col("times") == i) for i in (1, 2, 3, 4))).first()]
@@ -99,21 +104,20 @@ def train(docs: DataFrame) -> np.ndarray:
         shorter = np.resize(chance, 1 << BITS * order) if order > 1 else np.full(1 << BITS, chance[0])
         chance = (np.repeat(rest, 1 << BITS) * shorter).astype(np.float32)
         chance[gram] += own.astype(np.float32)
-    return np.log(chance)
+    return np.minimum(np.rint(-STEPS * np.log(chance)), 255).astype(np.uint8)
 
 
-def add_perplexity(docs: DataFrame, model: np.ndarray, out: str = "perplexity") -> DataFrame:
-    """``docs`` with the perplexity per character of each text (NULL if there is none)."""
+def add_perplexity(docs: DataFrame, model: Broadcast, out: str = "perplexity") -> DataFrame:
+    """``docs`` with the perplexity per character of each text (NULL if there is none) under a trained model."""
     rows = docs.drop(out)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 codes, bounds = sequences(part.column("text"))
-                total = np.concatenate([[0.0], np.cumsum(shared.value[codes], dtype=np.float64)])[bounds]
+                total = np.concatenate([[0.0], np.cumsum(model.value[codes], dtype=np.int64)])[bounds]
                 size = np.diff(bounds)
-                value = np.exp(-np.diff(total) / np.maximum(size, 1))
+                value = np.exp(np.diff(total) / STEPS / np.maximum(size, 1))
                 yield part.append_column(out, pa.array(value, mask=size == 0))
 
     return rows.mapInArrow(score, StructType([*rows.schema, StructField(out, DoubleType())]))
@@ -133,7 +137,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, ma
     trusted = docs.select("doc_id", "lang", "text").join(
         labels.filter("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     trusted = materialize(trusted, "trusted_text")
-    scored = add_perplexity(docs.drop("accepted"), model := train(trusted))
+    model = docs.sparkSession.sparkContext.broadcast(train(trusted))
+    scored = add_perplexity(docs.drop("accepted"), model)
     known = add_perplexity(trusted, model).groupBy("lang").agg(
         F.percentile_approx("perplexity", quantile, 1000).alias("most")).filter("most is not null")
     limits = materialize(known, "perplexity_limits")
