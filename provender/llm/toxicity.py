@@ -25,7 +25,7 @@ WINDOW, STRIDE = 32, 24
 VECTOR, STATE = 16, 8
 GRAMS = 1 << 14  # rows for character sequences
 COMMON = 8  # texts of the sample that must hold a word for a vector of its own
-SAMPLE = 4000  # labelled texts of each class to learn from, at most
+SAMPLE = 3000  # labelled texts of each class to learn from, at most
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -74,7 +74,26 @@ class Lexicon:
         width = np.minimum(width, np.repeat(sizes, counts)).astype(np.uint64)
         cut = (np.uint64(1) << (width * np.uint64(8))) - np.uint64(1)
         kind = np.minimum(place, 2).astype(np.uint64)
-        self.grams = (mix((long[at] & cut) * np.uint64(4) + kind) % np.uint64(GRAMS)).astype(np.int64)
+        self.grams = (mix((long[at] & cut) * np.uint64(4) + kind) % np.uint64(GRAMS)).astype(np.int32)
+
+    @classmethod
+    def of_slices(cls, texts: list[str]) -> Lexicon:
+        """One lexicon of many texts, built slice by slice to save memory."""
+        parts = [cls(part.column("text")) for part in slices(pa.record_batch({"text": pa.array(texts, pa.string())}))]
+        whole = cls.__new__(cls)
+        whole.hashes, first, number = np.unique(
+            np.concatenate([p.hashes for p in parts]), return_index=True, return_inverse=True)
+        words = np.cumsum([0, *(len(p.hashes) for p in parts)])
+        tokens = np.cumsum([0, *(len(p.tokens) for p in parts)])
+        grams = np.cumsum([0, *(len(p.grams) for p in parts)])
+        whole.tokens = np.concatenate([number[p.tokens + at] for p, at in zip(parts, words, strict=False)])
+        whole.docs = np.concatenate([[0], *(p.docs[1:] + at for p, at in zip(parts, tokens, strict=False))])
+        starts = np.concatenate([p.bounds[:-1] + at for p, at in zip(parts, grams, strict=False)])[first]
+        counts = np.concatenate([np.diff(p.bounds) for p in parts])[first]
+        whole.bounds = np.concatenate([[0], np.cumsum(counts)])
+        whole.grams = np.concatenate([p.grams for p in parts])[
+            np.arange(whole.bounds[-1]) + np.repeat(starts - whole.bounds[:-1], counts)]
+        return whole
 
 
 def windows(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,9 +125,12 @@ class Network:
         return np.where(known, at, len(self.common))
 
     def vectors(self, rows: np.ndarray, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        if not len(rows):
-            return np.zeros((0, VECTOR), np.float32)
-        return self.p["word"][rows] + np.add.reduceat(self.p["gram"][grams], bounds[:-1]) / np.diff(bounds)[:, None]
+        out = self.p["word"][rows]
+        for low in range(0, len(rows), 1 << 15):
+            edge = bounds[low: low + (1 << 15) + 1]
+            total = np.add.reduceat(self.p["gram"][grams[edge[0]: edge[-1]]], edge[:-1] - edge[0])
+            out[low: low + (1 << 15)] += total / np.diff(edge)[:, None].astype(np.float32)
+        return out
 
     def gates(self, vectors: np.ndarray) -> np.ndarray:
         """What each word feeds into both directions' three gates: ``[direction, gate, word, state]``."""
@@ -229,7 +251,9 @@ def _fit_scale(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray, steps: int = 700, batch: int = 128) -> Network:
     """Learn from texts labelled 1 or 0; ``weight`` restores the share of each class."""
     rng = np.random.default_rng(3)
-    lexicon = Lexicon(pa.array(texts, pa.string()))
+    if not texts:
+        return Network(np.zeros(0, np.uint64))
+    lexicon = Lexicon.of_slices(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(lexicon.docs))
     pairs = np.unique(lexicon.tokens * len(texts) + owner) // len(texts)
     net = Network(lexicon.hashes[np.bincount(pairs, minlength=len(lexicon.hashes)) >= COMMON])
