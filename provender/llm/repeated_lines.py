@@ -5,6 +5,9 @@ two neighbouring stretches doubles the stretch.  Positions with the same name fo
 interval of the suffix array of all lines whose common prefix has at least that many lines.
 The earliest position of an interval is kept, and the lines of later ones are deleted;
 overlapping stretches add up to whole repeated runs, whatever their length.
+
+Repeats inside a document are found by sorting its own names, so each document sends a name
+to the shuffle once, however often it holds it.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 
 from provender.session import materialize
 
+LAST = "9223372036854775807L"  # place in the order of rows without doc_id
+
 
 def _joined(names: str, step: int) -> str:
     """Names of stretches that start at each position and go on ``step`` positions later."""
@@ -27,24 +32,32 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
     Earlier means a smaller doc_id, or the same document further up.  Returns one row per
     input row: ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` without the deleted lines.
     Lines are split at line feeds.  A NULL text stays NULL with 0 lines.  Rows without doc_id
-    come last in order; equal rows count as one document.  Other columns are ignored.
+    come last in order.  Rows that share a doc_id, or have none, take no lines from each
+    other.  Other columns are ignored.
     """
-    named = docs.selectExpr("doc_id", "xxhash64(text) as text_key", "transform(split(text, '\\n'), x -> xxhash64(x)) as names")
+    named = docs.selectExpr(f"coalesce(doc_id, {LAST}) as place", "xxhash64(text) as text_key",
+                            "transform(split(text, '\\n'), x -> xxhash64(x)) as names")
     length = 1
     while length < run:
         step = min(length, run - length)  # the last step may overlap
         named = named.withColumn("names", F.expr(_joined("names", step)))
         length += step
-    place = "struct(doc_id is null as unnamed, doc_id, text_key, line)"
-    starts = materialize(named.selectExpr("doc_id", "text_key", "posexplode(names) as (line, name)")
-                         .selectExpr("doc_id", "text_key", "line", "name", f"{place} as place"), "line_runs")
-    earliest = materialize(starts.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-                           .filter("first < last").select("name", "first"), "repeated_runs")
-    later = starts.join(earliest, "name").filter("place > first").groupBy("doc_id", "text_key") \
-        .agg(F.sort_array(F.collect_set("line")).alias("cut"))
-    return docs.selectExpr("doc_id", "text", "xxhash64(text) as text_key").alias("d").join(
-        later.alias("c"), F.expr("d.doc_id <=> c.doc_id and d.text_key = c.text_key"), "left").selectExpr(
-        "d.doc_id", "text", "coalesce(split(text, '\\n'), array()) as lines",
-        f"array_distinct(flatten(transform(coalesce(cut, array()), x -> sequence(x, x + {run - 1})))) as gone") \
-        .selectExpr("doc_id", "size(lines) as n_lines", "size(gone) as n_removed", """if(size(gone) = 0, text,
-            array_join(filter(lines, (x, i) -> not array_contains(gone, i)), '\\n')) as text""")
+    ordered = named.selectExpr("place", "text_key", "sort_array(transform(names, (x, i) -> struct(x as name, i as line))) as runs")
+    starts = materialize(ordered.selectExpr("place", "text_key", "inline(transform(runs, (x, i) -> struct("
+                         "x.name as name, x.line as line, i > 0 and runs[i - 1].name = x.name as again)))"), "line_runs")
+    once = starts.filter("not again").select("place", "text_key", "line", "name")
+    earliest = once.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
+        .filter("first < last").select("name", "first")
+    later = once.join(earliest, "name").filter("place > first").select("place", "text_key", "line") \
+        .union(starts.filter("again").select("place", "text_key", "line"))
+    cuts = later.groupBy("place", "text_key").agg(F.sort_array(F.collect_set("line")).alias("cut"))
+    # What stays lies between the end of one deleted run and the start of the next.
+    return docs.selectExpr("doc_id", f"coalesce(doc_id, {LAST}) as place", "text", "xxhash64(text) as text_key").join(
+        cuts, ["place", "text_key"], "left").selectExpr(
+        "doc_id", "text", "cut", "coalesce(split(text, '\\n'), array()) as lines") \
+        .selectExpr("doc_id", "text", "cut", "lines", f"concat(array(-{run}), cut, array(size(lines))) as edges") \
+        .selectExpr("doc_id", "text", "size(lines) as n_lines", f"""if(cut is null, lines, flatten(transform(
+            sequence(0, size(edges) - 2),
+            i -> slice(lines, edges[i] + {run + 1}, greatest(edges[i + 1] - edges[i] - {run}, 0))))) as kept""") \
+        .selectExpr("doc_id", "n_lines", "n_lines - size(kept) as n_removed",
+                    "if(size(kept) = n_lines, text, array_join(kept, '\\n')) as text")

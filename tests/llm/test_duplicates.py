@@ -88,3 +88,18 @@ def test_later_line_runs_go(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert [f(docs).count() for f in (near_duplicates, remove_repeated_passages, remove_repeated_lines)] == [0, 0, 0]
+
+
+def test_line_runs_match_brute_force(spark):
+    rng = random.Random(5)
+    texts = ["\n".join(rng.choice("abcd") for _ in range(rng.randint(0, 40))) for _ in range(12)]
+    seen, expected = set(), {}
+    for number, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for at in range(len(lines) - 2):
+            stretch = tuple(lines[at:at + 3])
+            gone |= {at, at + 1, at + 2} if stretch in seen else set()
+            seen.add(stretch)
+        expected[number] = (len(gone), "\n".join(x for i, x in enumerate(lines) if i not in gone))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: (r.n_removed, r.text) for r in remove_repeated_lines(docs).collect()} == expected
