@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from provender.jobs.orders import OrderFacts
 from provender.plans import customers as pc
+from provender.plans import orders as po
+from provender.plans import tags as pt
 from provender.sources.staging import unique_visits
 
 AS_OF = dt.date(2025, 1, 1)
@@ -72,7 +74,14 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_tags(spark: SparkSession, root: str) -> DataFrame:
-    return pc.customer_tags(_profile(OrderFacts(spark, root)), pc.default_tag_rules(AS_OF))
+    """All marketing tags: those of the table of definitions and those read off the profile."""
+    f = OrderFacts(spark, root)
+    measures = pt.tag_measures(
+        f.raw.members, f.raw.memberships, pc.customer_activity(valid_orders_with_revenue(f), AS_OF),
+        pc.lifecycle_segments(f.raw.members, f.raw.memberships, f.orders, AS_OF),
+        po.category_affinity(f.sku_details(sku_cols=("category",)), f.orders), AS_OF)
+    return pt.apply_tags(measures, pt.defined_tags(f.raw.tag_definitions.collect())) \
+        .unionByName(pt.apply_tags(_profile(f), pt.profile_tags()))
 
 
 def order_buckets(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from provender.plans import catalog as pcat
+from provender.plans import costs
 from provender.plans import orders as po
 from provender.plans import profit as pp
 from provender.plans import revenue as rv
@@ -225,11 +226,27 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_profit(spark: SparkSession, root: str) -> DataFrame:
-    """The wide order fact with the costs the tables hold (other cost rates default to 0)."""
+    """The wide order fact with the costs the tables hold (labour, drop-ship and freight rates default to 0)."""
     f = OrderFacts(spark, root)
-    w = f.waterfall(keep=("customer_id", "site_id", "order_type", "created_at", "coolant_lbs")) \
+    w = f.waterfall(keep=("customer_id", "site_id", "order_type", "created_at")) \
         .join(f.orders.select("order_id", "charge_id"), "order_id")
     postage = po.shipment_performance(f.raw.shipments, f.raw.shop_orders)
     charges = rv.first_charge_per_id(f.payments)
-    return pp.order_profit(w, f.sku_details(), pcat.sku_dimension(f.raw.sku_versions), f.raw.shipments, postage,
+    service = costs.order_service_costs(f.raw.monthly_costs, f.orders, f.raw.shipments)
+    return pp.order_profit(w, f.sku_details(), pcat.sku_dimension(f.raw.sku_versions), service, postage,
                            charges)
+
+
+def support_cost_per_order(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return costs.support_cost_per_order(raw.monthly_costs, raw.shipments)
+
+
+def coolant_cost_per_order(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return costs.coolant_cost_per_order(f.raw.monthly_costs, f.orders, f.raw.shipments)
+
+
+def packaging_cost_per_order(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return costs.packaging_cost_per_order(raw.monthly_costs, raw.shipments)

@@ -5,7 +5,6 @@ subscription movements and the ad-audience export."""
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -365,54 +364,6 @@ def customer_profile(members: DataFrame, memberships: DataFrame, staged_orders:
     )
 
 
-# --------------------------------------------------------------------------- tags
-
-@dataclass(frozen=True)
-class TagRule:
-    """One marketing tag: emitted for every customer whose predicate is true."""
-
-    tag_id: int
-    key: str
-    purpose: str
-    predicate: Column
-    value: Column | None = None
-
-
-def default_tag_rules(as_of: dt.date) -> list[TagRule]:
-    """Tags over the profile row (see ``customer_profile``)."""
-    days_since = F.datediff(F.lit(as_of), utc_date("last_order_at"))
-    orders = F.col("valid_orders")
-    return [
-        TagRule(1, "ACTIVE_SUBSCRIBER", "lifecycle", F.col("is_subscriber")),
-        TagRule(2, "CANCELLED_SUBSCRIBER", "lifecycle", F.col("ever_subscribed") & ~F.col("is_subscriber")),
-        TagRule(3, "LEAD", "lifecycle", orders == 0),
-        TagRule(4, "ONE_TIME_BUYER", "lifecycle", orders == 1),
-        TagRule(5, "REPEAT_BUYER", "lifecycle", orders >= 2),
-        TagRule(6, "LOYAL_BUYER", "value", orders >= 10),
-        TagRule(7, "LAPSED_90", "winback", (days_since >= 90) & (days_since < 180)),
-        TagRule(8, "LAPSED_180", "winback", days_since >= 180),
-        TagRule(9, "EMAIL_OPT_IN", "channel", F.col("email_opt_in")),
-        TagRule(10, "REFERRED", "acquisition", F.col("was_referred")),
-        TagRule(11, "REFERRER", "advocacy", F.col("referrals_sent") > 0),
-        TagRule(12, "DEVICE", "channel", F.col("latest_device").isNotNull(), F.col("latest_device")),
-        TagRule(13, "CUSTOMER_TYPE", "segment", F.col("customer_type").isNotNull(), F.col("customer_type")),
-        TagRule(14, "TENURE_YEARS", "segment", F.lit(True),
-                F.floor(F.datediff(F.lit(as_of), utc_date("created_at")) / 365).cast("string")),
-    ]
-
-
-def customer_tags(profile: DataFrame, rules: list[TagRule]) -> DataFrame:
-    """All tags in one scan of the profile: each rule contributes a struct when its
-    predicate holds, and ``inline`` turns the surviving structs into rows (no union
-    of one query per tag)."""
-    entries = [F.when(F.coalesce(r.predicate, F.lit(False)),
-                      F.struct(F.lit(r.tag_id).alias("tag_id"), F.lit(r.key).alias("tag_key"),
-                               (r.value if r.value is not None else F.lit(None)).cast("string").alias("tag_value"),
-                               F.lit(r.purpose).alias("purpose")))
-               for r in rules]
-    return profile.select("customer_id", F.inline(F.array_compact(F.array(*entries))))
-
-
 # --------------------------------------------------------------------------- order buckets
 
 ORDER_BUCKET_CLASSES = ("SUBSCRIPTION", "MEMBER_ALC", "ALC", "GIFT", "GIFT_CARD")

@@ -1,10 +1,9 @@
 """The wide order fact: net revenue less the costs of serving the order.
 
 Product cost comes from the SKU versions in force when the order was placed (with the
-dimension's imputed cost where the version has none) and postage from the shipment
-table.  Costs the shop books outside these tables (coolant, packaging, support,
-warehouse labour, drop-ship fees, inbound freight) are rates passed in by the caller;
-every rate defaults to 0 so the fact is exact for what the tables hold.
+dimension's imputed cost where the version has none), postage from the shipment table,
+and support, coolant and packaging from the monthly cost sheet.  Warehouse labour,
+drop-ship fees and inbound freight are rates passed in by the caller; they default to 0.
 """
 
 from __future__ import annotations
@@ -22,9 +21,6 @@ class CostRates:
     """Per-unit cost rates for costs that live outside the order tables."""
 
     payment_fee_rate: float = 0.0274          # share of the charged amount kept by the processor
-    coolant_per_lb: float = 0.0
-    packaging_per_shipment: float = 0.0
-    support_per_order: float = 0.0
     labour_per_shipment: float = 0.0
     labour_per_item: float = 0.0
     dropship_per_order: float = 0.0
@@ -36,11 +32,12 @@ PROFIT_COLUMNS = ("order_id", "customer_id", "site_id", "order_type", "created_a
                   "labour_cost", "dropship_cost", "inbound_cost", "product_profit", "gross_profit")
 
 
-def order_profit(waterfall: DataFrame, details: DataFrame, dimension: DataFrame, shipments: DataFrame,
+def order_profit(waterfall: DataFrame, details: DataFrame, dimension: DataFrame, service: DataFrame,
                  postage: DataFrame, charges: DataFrame, rates: CostRates = CostRates(),
                  dropship_sites: tuple[int, ...] = ()) -> DataFrame:
-    """``waterfall`` carries customer_id, site_id, order_type, created_at, charge_id and
-    coolant_lbs kept from the staged orders; ``details`` are SKU rows of the lines;
+    """``waterfall`` carries customer_id, site_id, order_type, created_at and charge_id kept
+    from the staged orders; ``details`` are SKU rows of the lines; ``service`` is
+    order_service_costs (an order that has not shipped has none);
     ``postage`` is shipment_performance; ``charges`` one row per charge (charge_id, amount)."""
     dim = dimension.select(F.col("version_key").alias("sku_version_key"), F.col("unit_cost").alias("_dim_cost"),
                            F.col("weight_lbs").alias("_weight"))
@@ -53,7 +50,7 @@ def order_profit(waterfall: DataFrame, details: DataFrame, dimension: DataFrame,
     parcels = postage.groupBy("order_id").agg(F.sum("postage").alias("_postage"), F.count(F.lit(1)).alias("_parcels"))
     charged = charges.select("charge_id", F.col("amount").alias("_charged"))
     o = (waterfall.join(items, "order_id", "left").join(parcels, "order_id", "left")
-         .join(charged, "charge_id", "left"))
+         .join(charged, "charge_id", "left").join(service, "order_id", "left"))
     shell_bulk = (F.col("order_type") == "BULK") & F.col("_items").isNull()
     o = o.filter(~F.coalesce(shell_bulk, F.lit(False)))
 
@@ -68,10 +65,10 @@ def order_profit(waterfall: DataFrame, details: DataFrame, dimension: DataFrame,
         "order_id", "customer_id", "site_id", "order_type", "created_at", "net_product", "net_revenue",
         money(z("_product_cost")).alias("product_cost"),
         money(z("_postage")).alias("shipping_cost"),
-        money(parcels_n * rates.packaging_per_shipment).alias("packaging_cost"),
+        money(z("packaging_cost")).alias("packaging_cost"),
         money(z("_charged") * F.lit(rates.payment_fee_rate)).alias("payment_cost"),
-        money(z("coolant_lbs") * rates.coolant_per_lb).alias("coolant_cost"),
-        money(F.when(parcels_n > 0, F.lit(rates.support_per_order)).otherwise(0)).alias("support_cost"),
+        money(z("coolant_cost")).alias("coolant_cost"),
+        money(z("support_cost")).alias("support_cost"),
         money(parcels_n * rates.labour_per_shipment + z("_items") * rates.labour_per_item).alias("labour_cost"),
         money(F.when(F.col("site_id").isin(*dropship_sites), F.lit(rates.dropship_per_order)).otherwise(0))
         .alias("dropship_cost") if dropship_sites else F.lit(0).cast(MONEY).alias("dropship_cost"),

@@ -66,6 +66,18 @@ SCHEMAS: dict[str, str] = {
         "quantity bigint, reserved bigint, quarantined bigint, pack_date date, best_by date, "
         "valid_from timestamp, valid_to timestamp, deleted boolean"
     ),
+    "monthly_costs": (
+        "cost_id bigint, cost_type string, cost_month date, site_id bigint, box_type_id bigint, task string, "
+        "hours double, inbound_id bigint, lot_id bigint, weight_lbs double, amount_cents bigint"
+    ),
+    "weekly_plan": (
+        "week_start date, new_alc_orders bigint, new_member_orders bigint, existing_alc_orders bigint, "
+        "existing_member_orders bigint, new_customer_revenue_cents bigint, existing_customer_revenue_cents bigint"
+    ),
+    "tag_definitions": (
+        "tag_key string, purpose string, definition string, value_measure string, "
+        "rules array<struct<measure: string, min_value: double, max_value: double>>"
+    ),
 }
 
 
