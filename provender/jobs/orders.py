@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provender.plans import calendar
 from provender.plans import catalog as pcat
 from provender.plans import costs
 from provender.plans import orders as po
@@ -225,6 +226,12 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return po.approx_order_value_quantiles(f.orders, f.lines)
 
 
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar up to 370 days after the latest order."""
+    use_utc(spark)
+    return calendar.date_dimension(RawTables(spark, root).shop_orders, "created_at")
+
+
 def order_profit(spark: SparkSession, root: str) -> DataFrame:
     """The wide order fact with the costs the tables hold (labour, drop-ship and freight rates default to 0)."""
     f = OrderFacts(spark, root)

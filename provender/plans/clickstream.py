@@ -488,7 +488,7 @@ def path_funnels(staged_visits: DataFrame, events: DataFrame,
 
 def flow_navigation(events: DataFrame, staged_visits: DataFrame, category: str = "quiz") -> DataFrame:
     """Per step of a guided flow (custom events of one category, labelled step_N):
-    visits reaching it, visits going on to the next step, click-through rate, entry
+    visits reaching it, visits going on to a later step, click-through rate, entry
     pages, sign-ups, checkouts and abandonment (the visit's last event is this step)."""
     e = events.filter(F.col("visit_id").isNotNull())
     step_no = F.regexp_extract(F.col("props.label"), r"^step_(\d+)$", 1)
@@ -506,7 +506,7 @@ def flow_navigation(events: DataFrame, staged_visits: DataFrame, category: str =
                        F.regexp_extract(F.col("_last.label"), r"^step_(\d+)$", 1).cast("int"))
     rows = v.select("visit_id", "landing_path", "_signup", "_checkout", last_step.alias("_abandoned_at"),
                     "_steps", F.explode("_steps").alias("step"))
-    rows = rows.withColumn("_continued", F.array_contains("_steps", F.col("step") + 1))
+    rows = rows.withColumn("_continued", F.array_max("_steps") > F.col("step"))
     a = rows.groupBy("step").agg(
         F.count(F.lit(1)).alias("visits"), F.count_if("_continued").alias("continued"),
         F.count_distinct("landing_path").alias("entry_pages"),
