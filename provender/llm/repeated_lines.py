@@ -1,10 +1,9 @@
-"""Removal of runs of lines that occurred before, by prefix doubling.
+"""Removal of runs of lines that occurred before.
 
-Every line position is named by a hash of the lines that follow it; joining the names of
-two neighbouring stretches doubles the stretch.  Positions with the same name form an
-interval of the suffix array of all lines whose common prefix has at least that many lines.
-The earliest position of an interval is kept, and the lines of later ones are deleted;
-overlapping stretches add up to whole repeated runs, whatever their length.
+A run counts if it has enough lines or enough text, or if it is a whole document.  Every such
+run is a union of stretches of at most ``run`` lines that count themselves, so these are
+enough to find runs of any length.  Each stretch is named by a hash; of the places with the
+same name the earliest is kept, and the lines of later ones are deleted.
 
 Repeats inside a document are found by sorting its own names, so each document sends a name
 to the shuffle once, however often it holds it.
@@ -20,44 +19,54 @@ from provender.session import materialize
 LAST = "9223372036854775807L"  # place in the order of rows without doc_id
 
 
-def _joined(names: str, step: int) -> str:
-    """Names of stretches that start at each position and go on ``step`` positions later."""
-    return (f"transform(slice({names}, 1, greatest(size({names}) - {step}, 0)), "
-            f"(x, i) -> xxhash64(x, {names}[i + {step}]))")
+def _stretches(docs: DataFrame, run: int, chars: int) -> DataFrame:
+    """``docs`` with ``names``: name, first line and number of lines of each stretch to compare."""
+    out = docs.withColumn("ones", F.expr("transform(split(text, '\\n'), x -> struct(xxhash64(x) as name, "
+                                         "char_length(trim(x)) as chars, char_length(trim(x)) as shortest))")) \
+        .withColumn("wide1", F.col("ones"))
+    for width in range(2, run + 1):
+        out = out.withColumn(f"wide{width}", F.expr(f"""transform(
+            slice(wide{width - 1}, 1, greatest(size(wide{width - 1}) - 1, 0)), (x, i) -> struct(
+                xxhash64(x.name, ones[i + {width - 1}].name) as name, x.chars + ones[i + {width - 1}].chars as chars,
+                least(x.shortest, ones[i + {width - 1}].chars) as shortest))"""))
+    # Where each line has enough text by itself, the single lines cover the stretch.
+    parts = [f"""filter(transform(wide{width}, (x, i) -> if(
+        {"true" if width == run else f"x.chars >= {chars}"} and {"true" if width == 1 else f"x.shortest < {chars}"},
+        struct(x.name as name, i as line, {width} as width), null)), x -> x is not null)""" for width in range(1, run + 1)]
+    whole = f"""if(size(ones) < {run} and trim(text) <> '',
+        array(struct(xxhash64(text, 'whole') as name, 0 as line, size(ones) as width)), array())"""
+    return out.withColumn("names", F.expr(f"concat({', '.join(parts)}, {whole})"))
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
-    """Delete every line inside a run of ``run`` or more lines that also occurs earlier.
+def remove_repeated_lines(docs: DataFrame, run: int = 3, chars: int = 40) -> DataFrame:
+    """Delete every line inside a run of lines that also occurs earlier.
 
+    A run counts if it has at least ``run`` lines, or at least ``chars`` characters without the
+    spaces around lines; so does a copy of a whole document that isn't blank, however short.
     Earlier means a smaller doc_id, or the same document further up.  Returns one row per
     input row: ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` without the deleted lines.
     Lines are split at line feeds.  A NULL text stays NULL with 0 lines.  Rows without doc_id
     come last in order.  Rows that share a doc_id, or have none, take no lines from each
     other.  Other columns are ignored.
     """
-    named = docs.selectExpr(f"coalesce(doc_id, {LAST}) as place", "xxhash64(text) as text_key",
-                            "transform(split(text, '\\n'), x -> xxhash64(x)) as names")
-    length = 1
-    while length < run:
-        step = min(length, run - length)  # the last step may overlap
-        named = named.withColumn("names", F.expr(_joined("names", step)))
-        length += step
-    ordered = named.selectExpr("place", "text_key", "sort_array(transform(names, (x, i) -> struct(x as name, i as line))) as runs")
+    named = _stretches(docs.selectExpr(f"coalesce(doc_id, {LAST}) as place", "xxhash64(text) as text_key", "text"), run, chars)
+    ordered = named.selectExpr("place", "text_key", "sort_array(names) as runs")
     starts = materialize(ordered.selectExpr("place", "text_key", "inline(transform(runs, (x, i) -> struct("
-                         "x.name as name, x.line as line, i > 0 and runs[i - 1].name = x.name as again)))"), "line_runs")
-    once = starts.filter("not again").select("place", "text_key", "line", "name")
+                         "x.name as name, x.line as line, x.width as width, i > 0 and runs[i - 1].name = x.name as again)))"), "line_runs")
+    once = starts.filter("not again").select("place", "text_key", "line", "width", "name")
     earliest = once.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
         .filter("first < last").select("name", "first")
-    later = once.join(earliest, "name").filter("place > first").select("place", "text_key", "line") \
-        .union(starts.filter("again").select("place", "text_key", "line"))
-    cuts = later.groupBy("place", "text_key").agg(F.sort_array(F.collect_set("line")).alias("cut"))
-    # What stays lies between the end of one deleted run and the start of the next.
+    later = once.join(earliest, "name").filter("place > first").select("place", "text_key", "line", "width") \
+        .union(starts.filter("again").select("place", "text_key", "line", "width"))
+    cuts = later.groupBy("place", "text_key").agg(F.collect_set(F.struct("line", "width")).alias("runs")).selectExpr(
+        "place", "text_key", "sort_array(array_distinct(flatten(transform(runs, x -> sequence(x.line, x.line + x.width - 1))))) as cut")
+    # What stays lies between one deleted line and the next.
     return docs.selectExpr("doc_id", f"coalesce(doc_id, {LAST}) as place", "text", "xxhash64(text) as text_key").join(
         cuts, ["place", "text_key"], "left").selectExpr(
         "doc_id", "text", "cut", "coalesce(split(text, '\\n'), array()) as lines") \
-        .selectExpr("doc_id", "text", "cut", "lines", f"concat(array(-{run}), cut, array(size(lines))) as edges") \
-        .selectExpr("doc_id", "text", "size(lines) as n_lines", f"""if(cut is null, lines, flatten(transform(
+        .selectExpr("doc_id", "text", "cut", "lines", "concat(array(-1), cut, array(size(lines))) as edges") \
+        .selectExpr("doc_id", "text", "size(lines) as n_lines", """if(cut is null, lines, flatten(transform(
             sequence(0, size(edges) - 2),
-            i -> slice(lines, edges[i] + {run + 1}, greatest(edges[i + 1] - edges[i] - {run}, 0))))) as kept""") \
+            i -> slice(lines, edges[i] + 2, edges[i + 1] - edges[i] - 1)))) as kept""") \
         .selectExpr("doc_id", "n_lines", "n_lines - size(kept) as n_removed",
                     "if(size(kept) = n_lines, text, array_join(kept, '\\n')) as text")

@@ -85,6 +85,17 @@ def test_later_line_runs_go(spark):
                    6: (4, 3, "z")}
 
 
+def test_long_lines_and_short_documents_are_runs_too(spark):
+    long, half = "a line of more than forty characters, all by itself", "half of forty characters"
+    docs = spark.createDataFrame([
+        (1, f"{long}\nx\n{half}\n{half} more\ny"), (2, f"p\n{long}\nq\n{half}\nr"), (3, f"s\n{half}\n{half} more\nt"),
+        (4, f"u\n{long}\nx\nv\n{long}"), (5, "short\ntext"), (6, "short\ntext"), (7, "short"), (8, " "), (9, " ")],
+        "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.text) for r in remove_repeated_lines(docs).collect()}
+    assert got == {1: (0, f"{long}\nx\n{half}\n{half} more\ny"), 2: (1, f"p\nq\n{half}\nr"), 3: (2, "s\nt"), 4: (3, "u\nv"),
+                   5: (0, "short\ntext"), 6: (2, ""), 7: (0, "short"), 8: (0, " "), 9: (0, " ")}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert [f(docs).count() for f in (near_duplicates, remove_repeated_passages, remove_repeated_lines)] == [0, 0, 0]
