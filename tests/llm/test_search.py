@@ -50,3 +50,29 @@ def test_license_notices_inside_text(spark):
     docs = spark.createDataFrame([*docs, (90, "Licensed plumber under contract"), (91, None), (92, "")], "doc_id long, text string")
     got = {(r.doc_id, r.license) for r in license_notices(docs).collect()}
     assert got == set(enumerate(NOTICES))
+
+
+def test_usual_license_wordings_are_found(spark):
+    texts = {
+        "GPL-3.0": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
+                   "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
+                   "# (at your option) any later version.",
+        "GPL-2.0": "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                   "either version 2 of the License, or (at your option) any later version.",
+        "LGPL-2.1": "modify it under the terms of the GNU Lesser General Public License as published by the Free Software "
+                    "Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "AGPL-3.0": "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                    "either version 3 of the License, or (at your option) any later version.",
+        "MIT": "Copyright the authors. Licensed under the MIT License. See LICENSE.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "CC-BY-SA-4.0": "The text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Apache-2.0": " * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in "
+                      "compliance with the License.",
+    }
+    docs = spark.createDataFrame([*enumerate(texts.values()), (90, "She was under the impression that the license had expired.")],
+                                 "doc_id long, text string")
+    got = {(r.doc_id, r.license): r.word for r in license_notices(docs).collect()}
+    assert set(got) == set(enumerate(texts))
+    assert got[4, "MIT"] in (3, 4)
