@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from provender.llm import toxicity
 from provender.llm.text_quality import judge_quality
-from provender.llm.toxicity import train
+from provender.llm.toxicity import learn_toxicity, train
 
 
 def texts(count, rng):
@@ -27,6 +28,12 @@ def test_toxicity_is_learned_from_whole_texts():
     assert (found[:200] == toxic[500:]).mean() > 0.95 and not found[200:].any()
 
 
+def test_toxicity_learns_from_4000_texts_of_each_class(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, weight: np.bincount(toxic).tolist())
+    docs = spark.range(9000).selectExpr("id as doc_id", "string(id) as text", "int(id % 2) as toxic")
+    assert learn_toxicity(docs.drop("toxic"), docs.drop("text")) == [4000, 4000]
+
+
 def test_junk_is_rejected_and_clean_text_kept(spark):
     rng = random.Random(6)
     good, junk = texts(300, rng), ["".join(rng.choices("#$%&*|XYZ ", k=200)) for _ in range(30)]
