@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provender.llm.benchmark_leaks import benchmark_leaks
+from provender.llm.lexical_search import search_texts
 from provender.llm.license_notices import license_notices
 from provender.llm.mixing import plan_mix
 from provender.llm.near_duplicates import near_duplicates
@@ -14,6 +15,7 @@ from provender.llm.repeated_lines import remove_repeated_lines
 from provender.llm.repeated_passages import remove_repeated_passages
 from provender.llm.sharding import shard_documents
 from provender.llm.text_quality import judge_quality
+from provender.llm.token_counts import add_token_counts
 from provender.llm.toxicity import add_toxicity, held_out, learn_toxicity
 
 
@@ -79,3 +81,15 @@ def cut_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Ten best partners of every hundredth embedding by inner product."""
     return nearest_vectors(_table(spark, root, "embeddings"), F.expr("vec_id % 100 = 0"))
+
+
+def count_text_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return add_token_counts(docs).selectExpr(
+        "doc_id", "cast(coalesce(octet_length(text), 0) as long) as n_bytes", "n_tokens", "n_tokens > 512 as over_limit")
+
+
+def search_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that best answer each benchmark item."""
+    return search_texts(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=50)

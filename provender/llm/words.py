@@ -55,16 +55,17 @@ class Words:
 
     ``data`` holds the bytes and ``texts`` the n + 1 document bounds in it; ``starts``
     and ``ends`` bound each word, and document d has words ``docs[d]`` to ``docs[d + 1]``.
+    ``breaks`` says which bytes lie between words.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, breaks: np.ndarray = SPACES):
         column = pc.fill_null(column, "").cast(pa.large_string())
         bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
         raw = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]: bounds[-1]]
         self.data = LOWER[raw] if lower else raw
         self.texts = bounds - bounds[0]
         inside = np.zeros(len(raw) + 2, bool)
-        inside[1:-1] = ~SPACES[raw]
+        inside[1:-1] = ~breaks[raw]
         before, after = inside[:-2].copy(), inside[2:].copy()
         full = self.texts[:-1][np.diff(self.texts) > 0]
         before[full] = False
