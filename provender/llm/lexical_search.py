@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from provender.llm.words import Words, slices
 from provender.session import materialize
 
-POSTINGS = 1 << 21  # in a shard, about
+POSTINGS = 1 << 20  # in a shard, about
 QUERY_TERMS = 1 << 16  # of the queries that a task holds at once, about
 BREAKS = np.ones(256, bool)  # bytes that end a term: ASCII but for digits and letters
 for low, high in ((0x30, 0x3A), (0x41, 0x5B), (0x61, 0x7B), (0x80, 0x100)):
