@@ -4,8 +4,9 @@ One edit spoils at most one of two letter pairs that don't overlap.  Every word
 names its two cheapest such pairs (its pivots, chosen by dynamic programming) among its three
 rarest ones (its prefix).  Of two words that are one edit apart, the one whose prefix ends
 with the more common pair has a pivot of the other in its prefix, at the same place or one
-beside it.  Joining pivots to prefixes by pair, place and word length finds all of them; each
-candidate is then checked by its edit distance.
+beside it.  The edit lies to one side of that pivot, so the pivot and all that lies on its
+other side are the same in both words: joining pivots to prefixes by these letters finds all
+of them.  Each candidate is then checked by its edit distance.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from collections.abc import Iterator
 from math import log
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +25,7 @@ from provender.session import materialize
 
 RUN = re.compile("[a-zÀ-ÿ]+")
 HELD = 1 << 17  # different words that a task counts before it passes them on
-BUCKET = 512  # words of one pair, place and length that are compared in one go
-# Places and lengths at which a pair is found again after an edit: none, or one letter more or fewer.
-SHIFTS = ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))
+BUCKET = 512  # words with a pair and the letters to one side of it in common that are compared in one go
 
 
 def count_words(docs: DataFrame, length: int) -> DataFrame:
@@ -71,46 +69,41 @@ def choose_pivots(pairs: list[tuple[int, int]], wanted: int = 2) -> set[int]:
 
 
 def name_pairs(words: DataFrame) -> DataFrame:
-    """Prefix pairs of every word: ``word, n, size, pair, place, pivot``."""
+    """Prefix pairs of every word: ``word, n, place, pivot``."""
     pairs = words.select(F.expr("explode(array_distinct(transform(sequence(1, length(word) - 1), i -> substr(word, i, 2))))").alias("pair"))
     # The alphabet has 90 letters, so there are at most 8,100 pairs.
     costs = {row.pair: row.words for row in pairs.groupBy("pair").agg(F.count("*").alias("words")).collect()}
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [], [], [], []
+            out = [], [], []
             for row, word in enumerate(batch.column("word").to_pylist()):
                 rare = sorted((costs[word[i:i + 2]], word[i:i + 2], i) for i in range(len(word) - 1))
                 prefix = sorted((i, cost) for cost, pair, i in rare if (cost, pair) <= rare[2][:2])
                 pivots = choose_pivots(prefix)
                 for place, _ in prefix:
-                    for values, value in zip(out, (row, word[place:place + 2], place, place in pivots), strict=True):
+                    for values, value in zip(out, (row, place, place in pivots), strict=True):
                         values.append(value)
-            rows, pair, place, pivot = out
-            word = batch.column("word").take(pa.array(rows, pa.int64()))
+            rows, place, pivot = pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [word, batch.column("n").take(pa.array(rows, pa.int64())), pc.utf8_length(word), pa.array(pair, pa.string()),
-                 pa.array(place, pa.int32()), pa.array(pivot, pa.bool_())], ["word", "n", "size", "pair", "place", "pivot"])
+                [batch.column("word").take(rows), batch.column("n").take(rows), place, pivot], ["word", "n", "place", "pivot"])
 
-    return words.mapInArrow(name, "word string, n long, size int, pair string, place int, pivot boolean")
+    return words.mapInArrow(name, "word string, n long, place int, pivot boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``words`` (``word, n``) one edit apart, both ways round: ``word, n, near, near_n``."""
-    named = materialize(name_pairs(words), "letter_pairs")
-    key = ["pair", "place", "size"]
-    crowded = materialize(named.groupBy(*key).agg(F.count("*").alias("m")).filter(f"m > {BUCKET}")
-                          .selectExpr(*key, f"int(ceil(m / {BUCKET})) as parts"), "crowded_pairs")
-    moved = ", ".join(f"struct(place + {i} as place, size + {j} as size)" for i, j in SHIFTS)
-    asking = named.filter("pivot").selectExpr("word", "n", "pair", f"inline(array({moved}))") \
-        .join(crowded, key, "left").selectExpr("word", "n", *key, "explode(sequence(0, coalesce(parts, 1) - 1)) as part")
-    asked = named.join(crowded, key, "left").selectExpr(
-        "word as near", "n as near_n", *key, "int(pmod(xxhash64(word), coalesce(parts, 1))) as part")
+    named = materialize(name_pairs(words).selectExpr(
+        "word", "n", "pivot", "explode(array('<' || left(word, place + 2), substr(word, place + 1) || '>')) as same"), "letter_pairs")
+    crowded = materialize(named.groupBy("same").agg(F.count("*").alias("m")).filter(f"m > {BUCKET}")
+                          .selectExpr("same", f"int(ceil(m / {BUCKET})) as parts"), "crowded_pairs")
+    split = named.join(crowded, "same", "left").withColumn("parts", F.expr("coalesce(parts, 1)"))
+    asking = split.filter("pivot").selectExpr("same", "word", "n", "explode(sequence(0, parts - 1)) as part")
+    asked = split.selectExpr("same", "word as near", "n as near_n", "int(pmod(xxhash64(word), parts)) as part")
     # Few bytes, much work: the number of tasks follows the words, not the size of the table.
-    tasks = named.count() // (64 * BUCKET) + 1
-    key = [*key, "part"]
-    found = asking.repartition(tasks, *key).join(asked.repartition(tasks, *key).hint("shuffle_hash"), key) \
-        .filter("levenshtein(word, near, 1) = 1").select("word", "n", "near", "near_n")
+    tasks = named.count() // (128 * BUCKET) + 1
+    found = asking.repartition(tasks, "same", "part").join(asked.repartition(tasks, "same", "part").hint("shuffle_hash"), ["same", "part"]) \
+        .filter("abs(length(word) - length(near)) <= 1 and levenshtein(word, near, 1) = 1").select("word", "n", "near", "near_n")
     return found.union(found.select("near", "near_n", "word", "n")).distinct()
 
 
