@@ -12,8 +12,9 @@ from provender.plans import costs
 from provender.plans import orders as po
 from provender.plans import profit as pp
 from provender.plans import revenue as rv
+from provender.plans import warehouse as pw
 from provender.operators import quality as q
-from provender.session import fresh_path, use_utc
+from provender.session import fresh_path, materialize, use_utc
 from provender.sources import staging as st
 from provender.sources.raw import RawTables
 from provender.sources.writers import write_table
@@ -70,6 +71,11 @@ class OrderFacts:
             self.priced_lines(), self.raw.offer_components, self.raw.sku_versions,
             sku_cols=sku_cols))
 
+    def fulfilled(self) -> DataFrame:
+        """Packed units with their lots in place of the ordered ones."""
+        return self._once("fulfilled", lambda: pw.fulfilled_lines(
+            self.sku_details(), self.orders, self.raw.pick_scans, pcat.sku_dimension(self.raw.sku_versions)))
+
 
 def publish_staged(spark: SparkSession, name: str, table: DataFrame, key: str) -> DataFrame:
     """Check the key (not NULL, unique), write the staged table below the shared folder
@@ -233,15 +239,19 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_profit(spark: SparkSession, root: str) -> DataFrame:
-    """The wide order fact with the costs the tables hold (labour, drop-ship and freight rates default to 0)."""
+    """The wide order fact with every cost the tables hold.
+
+    The units sent are stored first: product cost and freight both start from them.
+    """
     f = OrderFacts(spark, root)
     w = f.waterfall(keep=("customer_id", "site_id", "order_type", "created_at")) \
         .join(f.orders.select("order_id", "charge_id"), "order_id")
-    postage = po.shipment_performance(f.raw.shipments, f.raw.shop_orders)
-    charges = rv.first_charge_per_id(f.payments)
-    service = costs.order_service_costs(f.raw.monthly_costs, f.orders, f.raw.shipments)
-    return pp.order_profit(w, f.sku_details(), pcat.sku_dimension(f.raw.sku_versions), service, postage,
-                           charges)
+    fulfilled = materialize(f.fulfilled(), "fulfilled_lines")
+    return pp.order_profit(
+        w, pw.sent_units(fulfilled), costs.order_service_costs(f.raw.monthly_costs, f.orders, f.raw.shipments),
+        pw.labor_cost_per_order(f.raw.monthly_costs, f.raw.shipments, f.raw.pick_scans),
+        pw.inbound_freight_cost(f.raw.monthly_costs, fulfilled),
+        po.shipment_performance(f.raw.shipments, f.raw.shop_orders), rv.first_charge_per_id(f.payments))
 
 
 def support_cost_per_order(spark: SparkSession, root: str) -> DataFrame:

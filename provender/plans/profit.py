@@ -1,83 +1,56 @@
 """The wide order fact: net revenue less the costs of serving the order.
 
-Product cost comes from the SKU versions in force when the order was placed (with the
-dimension's imputed cost where the version has none), postage from the shipment table,
-and support, coolant and packaging from the monthly cost sheet.  Warehouse labour,
-drop-ship fees and inbound freight are rates passed in by the caller; they default to 0.
+Product cost follows the units that were really sent, at the SKU versions in force when the
+order was placed.  Postage comes from the shipment table; support, coolant, packaging and
+warehouse labour from the monthly cost sheet; inbound freight from the bills of the loads that
+brought the lots.  Drop-ship fees are in no table: they are a rate given by the caller.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provender.functions.units import MONEY, to_money
-
 
 @dataclass(frozen=True)
 class CostRates:
-    """Per-unit cost rates for costs that live outside the order tables."""
+    """Costs that no table holds."""
 
-    payment_fee_rate: float = 0.0274          # share of the charged amount kept by the processor
-    labour_per_shipment: float = 0.0
-    labour_per_item: float = 0.0
+    payment_fee_rate: float = 0.0274  # share of the charged amount kept by the processor
     dropship_per_order: float = 0.0
-    inbound_per_lb: float = 0.0
-
-
-PROFIT_COLUMNS = ("order_id", "customer_id", "site_id", "order_type", "created_at", "net_product", "net_revenue",
-                  "product_cost", "shipping_cost", "packaging_cost", "payment_cost", "coolant_cost", "support_cost",
-                  "labour_cost", "dropship_cost", "inbound_cost", "product_profit", "gross_profit")
-
-
-def order_profit(waterfall: DataFrame, details: DataFrame, dimension: DataFrame, service: DataFrame,
-                 postage: DataFrame, charges: DataFrame, rates: CostRates = CostRates(),
-                 dropship_sites: tuple[int, ...] = ()) -> DataFrame:
-    """``waterfall`` carries customer_id, site_id, order_type, created_at and charge_id kept
-    from the staged orders; ``details`` are SKU rows of the lines; ``service`` is
-    order_service_costs (an order that has not shipped has none);
-    ``postage`` is shipment_performance; ``charges`` one row per charge (charge_id, amount)."""
-    dim = dimension.select(F.col("version_key").alias("sku_version_key"), F.col("unit_cost").alias("_dim_cost"),
-                           F.col("weight_lbs").alias("_weight"))
-    d = details.join(dim, "sku_version_key", "left")
-    cost = F.coalesce(F.col("unit_cost"), F.col("_dim_cost"))
-    items = d.groupBy("order_id").agg(
-        F.sum(cost * F.col("sku_quantity")).alias("_product_cost"),
-        F.sum(F.col("_weight") * F.col("sku_quantity")).alias("_weight_sold"),
-        F.sum("sku_quantity").alias("_items"))
-    parcels = postage.groupBy("order_id").agg(F.sum("postage").alias("_postage"), F.count(F.lit(1)).alias("_parcels"))
-    charged = charges.select("charge_id", F.col("amount").alias("_charged"))
-    o = (waterfall.join(items, "order_id", "left").join(parcels, "order_id", "left")
-         .join(charged, "charge_id", "left").join(service, "order_id", "left"))
-    shell_bulk = (F.col("order_type") == "BULK") & F.col("_items").isNull()
-    o = o.filter(~F.coalesce(shell_bulk, F.lit(False)))
-
-    def z(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
-
-    def money(c: Column) -> Column:
-        return to_money(c)
-
-    parcels_n = z("_parcels")
-    o = o.select(
-        "order_id", "customer_id", "site_id", "order_type", "created_at", "net_product", "net_revenue",
-        money(z("_product_cost")).alias("product_cost"),
-        money(z("_postage")).alias("shipping_cost"),
-        money(z("packaging_cost")).alias("packaging_cost"),
-        money(z("_charged") * F.lit(rates.payment_fee_rate)).alias("payment_cost"),
-        money(z("coolant_cost")).alias("coolant_cost"),
-        money(z("support_cost")).alias("support_cost"),
-        money(parcels_n * rates.labour_per_shipment + z("_items") * rates.labour_per_item).alias("labour_cost"),
-        money(F.when(F.col("site_id").isin(*dropship_sites), F.lit(rates.dropship_per_order)).otherwise(0))
-        .alias("dropship_cost") if dropship_sites else F.lit(0).cast(MONEY).alias("dropship_cost"),
-        money(z("_weight_sold") * rates.inbound_per_lb).alias("inbound_cost"),
-    )
-    costs = [F.col(c) for c in ("product_cost", "shipping_cost", "packaging_cost", "payment_cost", "coolant_cost",
-                                "support_cost", "labour_cost", "dropship_cost", "inbound_cost")]
-    total = costs[0]
-    for c in costs[1:]:
-        total = total + c
-    return o.withColumn("product_profit", (F.col("net_product") - F.col("product_cost")).cast(MONEY)) \
-        .withColumn("gross_profit", (F.col("net_revenue") - total).cast(MONEY)).select(*PROFIT_COLUMNS)
+    dropship_sites: tuple[int, ...] = ()
+
+
+COSTS = ("product_cost", "shipping_cost", "packaging_cost", "payment_cost", "coolant_cost", "support_cost", "labour_cost",
+         "dropship_cost", "inbound_cost")
+PROFIT_COLUMNS = ("order_id", "customer_id", "site_id", "order_type", "created_at", "net_product", "net_revenue", *COSTS,
+                  "product_profit", "gross_profit")
+
+
+def order_profit(waterfall: DataFrame, sent: DataFrame, service: DataFrame, labour: DataFrame, freight: DataFrame,
+                 postage: DataFrame, charges: DataFrame, rates: CostRates = CostRates()) -> DataFrame:
+    """One row per order with all its costs; a missing cost counts as 0.
+
+    ``waterfall`` carries customer_id, site_id, order_type, created_at and charge_id of the
+    staged orders; ``sent`` are the units sent (quantity, unit_cost); ``service`` is
+    order_service_costs, ``labour`` labor_cost_per_order and ``freight`` inbound_freight_cost;
+    ``postage`` is shipment_performance; ``charges`` has one row per charge (charge_id,
+    amount).  Bulk orders without any unit are left out: they are shells for invoices.
+    """
+    items = sent.groupBy("order_id").agg(F.sum(F.expr("quantity * unit_cost")).alias("_product"), F.count("*").alias("_rows"))
+    parcels = postage.groupBy("order_id").agg(F.sum("postage").alias("_postage"))
+    o = waterfall.join(items, "order_id", "left").join(parcels, "order_id", "left") \
+        .join(charges.select("charge_id", F.col("amount").alias("_charged")), "charge_id", "left") \
+        .join(service.select("order_id", "support_cost", "coolant_cost", "packaging_cost"), "order_id", "left") \
+        .join(labour.select("order_id", "labor_cost"), "order_id", "left") \
+        .join(freight.select("order_id", "inbound_cost"), "order_id", "left") \
+        .filter("not (order_type <=> 'BULK' and _rows is null)")
+    sites = ", ".join(map(str, rates.dropship_sites)) or "null"
+    values = ("_product", "_postage", "packaging_cost", f"_charged * {rates.payment_fee_rate}D", "coolant_cost", "support_cost",
+              "labor_cost", f"if(site_id in ({sites}), {rates.dropship_per_order}D, 0)", "inbound_cost")
+    o = o.selectExpr("order_id", "customer_id", "site_id", "order_type", "created_at", "net_product", "net_revenue",
+                     *(f"cast(round(coalesce({value}, 0), 2) as decimal(18,2)) as {name}" for name, value in zip(COSTS, values, strict=True)))
+    return o.selectExpr("*", "cast(net_product - product_cost as decimal(18,2)) as product_profit",
+                        f"cast(net_revenue - ({' + '.join(COSTS)}) as decimal(18,2)) as gross_profit").select(*PROFIT_COLUMNS)

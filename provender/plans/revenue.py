@@ -75,8 +75,7 @@ def line_credit_summary(staged_credits: DataFrame) -> DataFrame:
         F.max_by(F.when(promo, F.struct(F.col("promotion_id").alias("pid"))),
                  F.when(promo, rank_key)).alias("_top"),
         F.sum(F.when(F.col("credit_type") == "LOYALTY_POINTS", F.col("discount"))).alias("loyalty_credit_sum"),
-    ).select("line_id", "promo_credit_sum", F.col("_top.pid").alias("top_credit_promotion_id"),
-             F.col("_top").isNotNull().alias("has_promo_credit"), "loyalty_credit_sum")
+    ).select("line_id", "promo_credit_sum", F.col("_top.pid").alias("top_credit_promotion_id"), "loyalty_credit_sum")
 
 
 def zero_price_fallback(staged_lines: DataFrame, offer_components: DataFrame, skus_widened: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def order_line_pricing(staged_lines: DataFrame, staged_credits: DataFrame, offer
         "- case when promotion_id is not null and paid_price = 0 then _discount else 0 end "
         "- case when promotion_id is not null and paid_price != 0 then _discount + coalesce(promo_credit_sum, 0) "
         "else 0 end as decimal(18,2)) as net",
-        "case when has_promo_credit then top_credit_promotion_id else promotion_id end as promotion_id",
+        "coalesce(top_credit_promotion_id, promotion_id) as promotion_id",
         "cast(coalesce(loyalty_credit_sum, 0) as decimal(18,2)) as loyalty_discount",
         *keep)
 
@@ -238,7 +237,7 @@ def order_sku_details(priced_lines: DataFrame, offer_components: DataFrame, sku_
     rows = rows.withColumn("_recipe_skus", F.size(F.collect_set("sku_id").over(w_line)))
     rows = sku_version_at(rows, sku_versions_widened(sku_versions), "created_at",
                           [F.col("version_key").alias("sku_version_key"), "price_cents", "cost_cents", *sku_cols])
-    rows = rows.selectExpr("*", "quantity * component_quantity as sku_quantity", "_recipe_skus = 1 as single_sku")
+    rows = rows.selectExpr("*", "quantity * component_quantity as sku_quantity", "_recipe_skus <= 1 as single_sku")
     share = ("case when sku_id is null or sku_version_key is null or quantity = 0 or gross = 0 or single_sku "
              "then 1.0D else least(1.0D, cast(price_cents * sku_quantity as double) / (cast(gross as double) * 100.0D)) "
              "end")

@@ -58,7 +58,7 @@ rows AS (
 ),
 v AS (
     SELECT r.*, s.version_key, s.price_cents, s.cost_cents, s.category, r.quantity * r.cq AS sku_quantity,
-        r.recipe_skus = 1 AS single_sku
+        r.recipe_skus <= 1 AS single_sku
     FROM rows r LEFT JOIN skus s ON s.sku_id = r.sku_id AND s.vf <= r.created_at AND r.created_at < s.vt
 ),
 sh AS (

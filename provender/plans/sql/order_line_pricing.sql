@@ -36,7 +36,7 @@ top_credit AS (
     ) WHERE rn = 1
 ),
 p AS (
-    SELECT l.*, tc.line_id IS NOT NULL AS has_credit, tc.promotion_id AS credit_promotion,
+    SELECT l.*, tc.promotion_id AS credit_promotion,
         coalesce(cs.cents, 0) AS credit_cents,
         CASE WHEN l.promotion_id IS NOT NULL AND l.list_price_cents = 0 THEN coalesce(f.recipe_cents, 0)
              ELSE l.list_price_cents END * l.quantity AS gross,
@@ -59,5 +59,5 @@ SELECT line_id, order_id, offer_id, quantity,
     (merch_d / 100)::DECIMAL(18, 2) AS merchandising_discount, (free_d / 100)::DECIMAL(18, 2) AS free_product_discount,
     (promo_d / 100)::DECIMAL(18, 2) AS promotion_discount,
     ((gross - member_d - merch_d - free_d - promo_d) / 100)::DECIMAL(18, 2) AS net,
-    CASE WHEN has_credit THEN credit_promotion ELSE promotion_id END AS promotion_id
+    coalesce(credit_promotion, promotion_id) AS promotion_id
 FROM s2

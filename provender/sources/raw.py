@@ -70,6 +70,10 @@ SCHEMAS: dict[str, str] = {
         "cost_id bigint, cost_type string, cost_month date, site_id bigint, box_type_id bigint, task string, "
         "hours double, inbound_id bigint, lot_id bigint, weight_lbs double, amount_cents bigint"
     ),
+    "pick_scans": (
+        "scan_id bigint, order_id bigint, worker_id bigint, sku_id bigint, lot_id bigint, action string, "
+        "weight_lbs double, scanned_at timestamp"
+    ),
     "weekly_plan": (
         "week_start date, new_alc_orders bigint, new_member_orders bigint, existing_alc_orders bigint, "
         "existing_member_orders bigint, new_customer_revenue_cents bigint, existing_customer_revenue_cents bigint"
