@@ -87,3 +87,8 @@ def customer_tags(spark: SparkSession, root: str) -> DataFrame:
 def order_buckets(spark: SparkSession, root: str) -> DataFrame:
     f = OrderFacts(spark, root)
     return pc.order_buckets(f.orders, f.raw.memberships)
+
+
+def retention_by_day(spark: SparkSession, root: str) -> DataFrame:
+    valid = OrderFacts(spark, root).orders.filter("paid_at is not null and cancelled_at is null")
+    return pc.retention_by_day(valid, AS_OF)

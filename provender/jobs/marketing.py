@@ -9,6 +9,8 @@ from provender.jobs.clickstream import Clicks
 from provender.jobs.customers import AS_OF
 from provender.plans import clickstream as pk
 from provender.plans import marketing as pm
+from provender.plans import planning as pp
+from provender.session import materialize
 from provender.sources import staging as st
 
 
@@ -19,8 +21,17 @@ def _orders_with_revenue(c: Clicks) -> DataFrame:
     return w.withColumn("is_first", valid & first)
 
 
+def spread_weekly_plan(spark: SparkSession, root: str) -> DataFrame:
+    c = Clicks(spark, root)
+    return pp.spread_weekly_plan(c.raw.weekly_plan, _orders_with_revenue(c), AS_OF)
+
+
 def performance_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return pm.performance_scorecard(_orders_with_revenue(Clicks(spark, root)), AS_OF)
+    """The scorecard with its plan; both read the orders, which are stored once."""
+    c = Clicks(spark, root)
+    orders = materialize(_orders_with_revenue(c), "orders_with_revenue")
+    plan = pp.plan_measures(pp.spread_weekly_plan(c.raw.weekly_plan, orders, AS_OF))
+    return pm.performance_scorecard(orders, AS_OF, plan)
 
 
 def daily_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:

@@ -67,6 +67,20 @@ def asof_join_backward(fact: DataFrame, rates: DataFrame, on: Sequence[tuple[str
     return point_in_time_join(fact, keyed, on, fact_ts, rate_ts, "_rate_until").drop("_rate_until")
 
 
+def asof_join_forward(fact: DataFrame, events: DataFrame, on: Sequence[tuple[str, str]], fact_ts: str,
+                      event_ts: str) -> DataFrame:
+    """Attach the first event at or after the fact (a next delivery); events of a key have distinct times.
+
+    Each event covers the time since the event before it, so this is an equality join with a
+    range as residual.  Facts after the last event stay, with NULLs.
+    """
+    before = F.lag(event_ts).over(Window.partitionBy(*(d for _, d in on)).orderBy(event_ts))
+    keyed = events.withColumn("_after", before)
+    cond = [fact[f] == keyed[d] for f, d in on]
+    cond += [fact[fact_ts] <= keyed[event_ts], keyed["_after"].isNull() | (fact[fact_ts] > keyed["_after"])]
+    return fact.join(keyed, cond, "left").drop("_after")
+
+
 def any_span_contains(fact: DataFrame, spans: DataFrame, on: Sequence[tuple[str, str]], ts: str,
                       start: str, end: str, out: str) -> DataFrame:
     """Flag facts whose time lies in any span of the same key; overlapping spans count once.

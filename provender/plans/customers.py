@@ -406,3 +406,34 @@ def suppress_erasure_requests(members: DataFrame, requests: DataFrame) -> DataFr
                             F.lower(strip_ws(members["email"])) == F.col("_email"), "left_semi")
     erased = by_token.select("customer_id").unionByName(by_email.select("customer_id")).distinct()
     return members.join(erased, "customer_id", "left_anti")
+
+
+def retention_by_day(valid_orders: DataFrame, as_of: dt.date, lookbacks: tuple[int, ...] = (90, 180)) -> DataFrame:
+    """Daily bridge of active customers, for members and one-off buyers and for each look-back.
+
+    A customer is active at the start of a day if an order of that kind was placed in the
+    ``lookback_days`` days before.  Orders whose look-backs meet form one span of activity, so
+    a customer adds two events per span, however many orders it holds: ``new`` or
+    ``reactivated`` on the day of its first order, ``churned`` (negative) on the day after which
+    the last order is too old.  Every day from the first order to the day before ``as_of`` has a
+    row, and active_end = active_start + new + reactivated + churned.
+    """
+    group = ["audience", "lookback_days"]
+    looks = ", ".join(map(str, lookbacks))
+    days = valid_orders.filter(F.col("created_at") < F.to_timestamp(F.lit(as_of))).selectExpr(
+        "customer_id", "if(order_type <=> 'SUBSCRIPTION', 'MEMBER', 'ONE_OFF') as audience", "to_date(created_at) as day") \
+        .distinct().selectExpr("*", f"explode(array({looks})) as lookback_days")
+    line = Window.partitionBy("customer_id", *group).orderBy("day")
+    spans = days.withColumns({"before": F.lag("day").over(line), "after": F.lead("day").over(line)})
+    events = spans.selectExpr(*group, """inline(array_compact(array(
+        if(before is null, struct(day, 1 as new, 0 as reactivated, 0 as churned), null),
+        if(date_diff(day, before) > lookback_days, struct(day, 0 as new, 1 as reactivated, 0 as churned), null),
+        if(after is null or date_diff(after, day) > lookback_days,
+           struct(date_add(day, lookback_days) as day, 0 as new, 0 as reactivated, -1 as churned), null))))""")
+    moves = events.filter(F.col("day") < F.lit(as_of)).groupBy(*group, "day").agg(
+        *(F.sum(c).alias(c) for c in ("new", "reactivated", "churned")))
+    grid = days.groupBy(*group).agg(F.min("day").alias("_from")).select(
+        *group, F.explode(F.sequence("_from", F.lit(as_of - dt.timedelta(days=1)))).alias("day"))
+    total = "sum(new + reactivated + churned) over (partition by audience, lookback_days order by day)"
+    return grid.join(moves, [*group, "day"], "left").fillna(0).selectExpr(
+        "day", *group, f"{total} - (new + reactivated + churned) as active_start", "new", "reactivated", "churned", f"{total} as active_end")
