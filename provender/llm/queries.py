@@ -34,7 +34,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of the text labelled good, and whether it passes."""
     docs = _table(spark, root, "documents").select("doc_id", "lang", "text")
-    return judge_quality(docs, _table(spark, root, "labels")).drop("text")
+    return judge_quality(docs, _table(spark, root, "labels"), keep=["doc_id", "lang"])
 
 
 def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
