@@ -6,7 +6,8 @@ rarest ones (its prefix).  Of two words that are one edit apart, the one whose p
 with the more common pair has a pivot of the other in its prefix, at the same place or one
 beside it.  The edit lies to one side of that pivot, so the pivot and all that lies on its
 other side are the same in both words: joining pivots to prefixes by these letters finds all
-of them.  Each candidate is then checked by its edit distance.
+of them.  Each candidate is then checked: by length, by its letters, of which an edit changes
+two at most, and by edit distance.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from math import log
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,41 +71,45 @@ def choose_pivots(pairs: list[tuple[int, int]], wanted: int = 2) -> set[int]:
 
 
 def name_pairs(words: DataFrame) -> DataFrame:
-    """Prefix pairs of every word: ``word, n, place, pivot``."""
+    """Prefix pairs of every word: ``word, n, size, letters`` (a bit each)``, place, pivot``."""
     pairs = words.select(F.expr("explode(array_distinct(transform(sequence(1, length(word) - 1), i -> substr(word, i, 2))))").alias("pair"))
     # The alphabet has 90 letters, so there are at most 8,100 pairs.
     costs = {row.pair: row.words for row in pairs.groupBy("pair").agg(F.count("*").alias("words")).collect()}
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [], [], []
+            out, letters = ([], [], []), []
             for row, word in enumerate(batch.column("word").to_pylist()):
                 rare = sorted((costs[word[i:i + 2]], word[i:i + 2], i) for i in range(len(word) - 1))
                 prefix = sorted((i, cost) for cost, pair, i in rare if (cost, pair) <= rare[2][:2])
                 pivots = choose_pivots(prefix)
+                letters.append(sum({1 << ord(x) % 63 for x in word}))
                 for place, _ in prefix:
                     for values, value in zip(out, (row, place, place in pivots), strict=True):
                         values.append(value)
             rows, place, pivot = pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word").take(rows), batch.column("n").take(rows), place, pivot], ["word", "n", "place", "pivot"])
+                [batch.column("word").take(rows), batch.column("n").take(rows), pc.utf8_length(batch.column("word")).take(rows),
+                 pa.array(letters, pa.int64()).take(rows), place, pivot], ["word", "n", "size", "letters", "place", "pivot"])
 
-    return words.mapInArrow(name, "word string, n long, place int, pivot boolean")
+    return words.mapInArrow(name, "word string, n long, size int, letters long, place int, pivot boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``words`` (``word, n``) one edit apart, both ways round: ``word, n, near, near_n``."""
     named = materialize(name_pairs(words).selectExpr(
-        "word", "n", "pivot", "explode(array('<' || left(word, place + 2), substr(word, place + 1) || '>')) as same"), "letter_pairs")
+        "word", "n", "size", "letters", "pivot", "explode(array('<' || left(word, place + 2), substr(word, place + 1) || '>')) as same"), "letter_pairs")
     crowded = materialize(named.groupBy("same").agg(F.count("*").alias("m")).filter(f"m > {BUCKET}")
                           .selectExpr("same", f"int(ceil(m / {BUCKET})) as parts"), "crowded_pairs")
     split = named.join(crowded, "same", "left").withColumn("parts", F.expr("coalesce(parts, 1)"))
-    asking = split.filter("pivot").selectExpr("same", "word", "n", "explode(sequence(0, parts - 1)) as part")
-    asked = split.selectExpr("same", "word as near", "n as near_n", "int(pmod(xxhash64(word), parts)) as part")
+    asking = split.filter("pivot").selectExpr("same", "word", "n", "size", "letters", "explode(sequence(0, parts - 1)) as part")
+    asked = split.selectExpr("same", "word as near", "n as near_n", "size as near_size", "letters as near_letters",
+                             "int(pmod(xxhash64(word), parts)) as part")
     # Few bytes, much work: the number of tasks follows the words, not the size of the table.
     tasks = named.count() // (128 * BUCKET) + 1
     found = asking.repartition(tasks, "same", "part").join(asked.repartition(tasks, "same", "part").hint("shuffle_hash"), ["same", "part"]) \
-        .filter("abs(length(word) - length(near)) <= 1 and levenshtein(word, near, 1) = 1").select("word", "n", "near", "near_n")
+        .filter("abs(size - near_size) <= 1 and bit_count(letters ^ near_letters) <= 2 and levenshtein(word, near, 1) = 1") \
+        .select("word", "n", "near", "near_n")
     return found.union(found.select("near", "near_n", "word", "n")).distinct()
 
 
