@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from provender.plans import revenue as rv
 from provender.sources import raw
 from provender.sources import staging as st
@@ -87,3 +89,13 @@ def test_bundle_shares_are_capped_not_normalised(spark):
     priced = rv.order_line_pricing(lines, credits, components, skus, keep=("created_at",))
     got = sorted((r.sku_id, r.share, r.allocated_gross) for r in rv.order_sku_details(priced, components, skus).collect())
     assert got == [(1, 0.6, Decimal("30.00")), (2, 0.6, Decimal("30.00"))]
+
+
+def test_a_line_without_recipe_is_a_single_sku_of_unknown_category(spark):
+    at = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([(1, 10, 500, 2, Decimal("8.00"), Decimal("6.00"), at)],
+                                  "line_id long, order_id long, offer_id long, quantity long, gross decimal(18,2), net decimal(18,2), created_at timestamp")
+    none = lambda name: frame(spark, name, [])
+    got = rv.order_sku_details(lines, none("offer_components"), none("sku_versions"), sku_cols=("category",)) \
+        .withColumn("label", rv.sku_category(F.col("single_sku"), F.col("category"))).first()
+    assert (got.single_sku, got.sku_id, got.share, got.allocated_net, got.label) == (True, None, 1.0, Decimal("6.00"), "UNKNOWN")
