@@ -267,3 +267,7 @@ def coolant_cost_per_order(spark: SparkSession, root: str) -> DataFrame:
 def packaging_cost_per_order(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return costs.packaging_cost_per_order(raw.monthly_costs, raw.shipments)
+
+
+def monthly_costs_by_site(spark: SparkSession, root: str) -> DataFrame:
+    return costs.monthly_costs_by_site(RawTables(spark, root).monthly_costs)

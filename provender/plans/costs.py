@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from provender.functions.dates import utc_date
 from provender.functions.text import clean_code
 from provender.functions.units import cents_to_money, to_money
+from provender.operators.attributes import pivot_attributes
 
 
 def month_of(ts: str) -> Column:
@@ -90,3 +91,12 @@ def order_service_costs(sheet: DataFrame, staged_orders: DataFrame, shipments: D
     return support_cost_per_order(sheet, shipments).select("order_id", "support_cost") \
         .join(coolant_cost_per_order(sheet, staged_orders, shipments).select("order_id", "coolant_cost"), "order_id", "left") \
         .join(packaging_cost_per_order(sheet, shipments).select("order_id", "packaging_cost"), "order_id", "left")
+
+
+def monthly_costs_by_site(sheet: DataFrame) -> DataFrame:
+    """The cost sheet with a column per type of cost: one row per site and month (site NULL: costs of all sites)."""
+    amount = cents_to_money(F.sum("amount_cents"))
+    return pivot_attributes(sheet, ["site_id", "cost_month"], clean_code("cost_type"), {
+        "support_cost": ("SUPPORT", amount), "labor_cost": ("LABOR", amount), "coolant_cost": ("COOLANT", amount),
+        "freight_cost": ("FREIGHT", amount), "hours": ("HOURS", F.sum("hours")), "lot_weight_lbs": ("LOT", F.sum("weight_lbs")),
+        "box_prices": ("BOX", F.count_distinct("box_type_id"))})

@@ -58,3 +58,10 @@ def test_defined_tags_hold_within_their_bounds(spark):
             rules=[Row(measure="orders", min_value=None, max_value=0.0)])])
     got = {(r.customer_id, r.tag_key, r.tag_value) for r in tags.apply_tags(customers, rules).collect()}
     assert got == {(1, "few", None), (2, "beef", "12.5"), (3, "none", None)}
+
+
+def test_cost_types_become_columns(spark):
+    sheet = _sheet(spark, [("SUPPORT", JAN, None, None, 600), (" support", JAN, None, None, 400), ("COOLANT", JAN, 1, None, 50),
+                           ("BOX", JAN, 1, 7, 100), ("BOX", JAN, 1, 8, 100), ("OTHER", FEB, 2, None, 9)])
+    got = {(r.site_id, r.cost_month): (r.support_cost, r.coolant_cost, r.box_prices, r.hours) for r in costs.monthly_costs_by_site(sheet).collect()}
+    assert got == {(None, JAN): (Decimal("10.00"), None, None, None), (1, JAN): (None, Decimal("0.50"), 2, None), (2, FEB): (None,) * 4}
