@@ -1,11 +1,13 @@
 """Vector search, benchmark leaks and license notices on made-up rows."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from provender.llm.benchmark_leaks import benchmark_leaks, drop_leaking
+from provender.llm.benchmark_leaks import Passages, benchmark_leaks, drop_leaking
 from provender.llm.license_notices import NOTICES, license_notices
 from provender.llm.nearest_vectors import nearest_vectors
 
@@ -76,3 +78,47 @@ def test_usual_license_wordings_are_found(spark):
     got = {(r.doc_id, r.license): r.word for r in license_notices(docs).collect()}
     assert set(got) == set(enumerate(texts))
     assert got[4, "MIT"] in (3, 4)
+
+
+def fewest_edits(passage, text):
+    """Edit distance of ``passage`` to the nearest stretch of ``text``."""
+    costs = [0] * (len(text) + 1)
+    for letter in passage:
+        row = [costs[0] + 1]
+        for at, other in enumerate(text):
+            row.append(min(costs[at] + (letter != other), costs[at + 1] + 1, row[at] + 1))
+        costs = row
+    return min(costs)
+
+
+def test_leaks_equal_brute_force_on_indented_code():
+    """Made-up code whose lines share most of their sequences."""
+    rng = random.Random(8)
+    line = lambda: " " * 8 * rng.randrange(1, 4) + f"return value_{rng.randrange(30)} == other[{rng.randrange(90)}];"
+    items = ["\n".join(line() for _ in range(4)) for _ in range(120)]
+    texts = []
+    for k in range(30):
+        letters = list(items[k])
+        for _ in range(k % 20):
+            letters[rng.randrange(len(letters))] = rng.choice("xyz")
+        texts.append("\n".join([line(), "".join(letters), line()]))
+    squeeze = lambda text: re.sub(r"\s+", " ", text.lower())
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if fewest_edits(squeeze(item), squeeze(text)) <= len(squeeze(item)) // 10}
+    search = Passages([*range(len(items))], items, 10).search
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(len(texts))], "text": texts})
+    found = pa.Table.from_batches(search(iter([batch])))
+    assert set(zip(found["doc_id"].to_pylist(), found["item_id"].to_pylist(), strict=True)) == expected
+    assert 15 <= len(expected) < 200
+
+
+def test_parts_of_long_items_and_short_items_are_found(spark):
+    rng = random.Random(3)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+    long = text(400)
+    items = spark.createDataFrame([(1, long), (2, "twelve bytes"), (3, "Yes"), (None, "ünicode?")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, text(9) + "   \n" + long[900:1600]), (2, "about Twelve  bytes here"), (3, "yes"), (4, "yes, that"),
+                                  (5, "ÜNICODE?"), (6, "ünicode?"), (7, text(200)), (8, "")], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.start for r in benchmark_leaks(docs, items).collect()}
+    assert set(got) == {(1, 1), (2, 2), (3, 3), (6, -1)}
+    assert got[2, 2] == 6
