@@ -100,11 +100,16 @@ def percent_failures(staged_credits: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- payments
 
 PAYLOAD_SCHEMA = (
-    "status string, amount_refunded bigint, refunded boolean, "
-    "payment_method_details struct<card: struct<brand: string>>, metadata struct<order_id: string>"
+    "status variant, amount_refunded bigint, refunded boolean, "
+    "payment_method_details struct<card: struct<brand: variant>>, metadata struct<order_id: string>"
 )
 
 
+def json_text(field: str) -> Column:
+    """Text of a JSON field parsed as ``variant``; numbers, objects and other types give NULL."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.col(field).cast("string"))
+
+
 def stage_payment_entries(payment_ledger: DataFrame) -> DataFrame:
     """Typed charges and refunds; the JSON payload is parsed once per row.
 
@@ -126,10 +131,10 @@ def stage_payment_entries(payment_ledger: DataFrame) -> DataFrame:
 
     return parsed.select(
         "entry_id", "charge_id", "kind", "amount", "created_at",
-        charge_only(F.col("_p.status")).alias("status"),
+        charge_only(json_text("_p.status")).alias("status"),
         charge_only(cents_to_money(F.col("_p.amount_refunded"))).alias("amount_refunded"),
         charge_only(F.col("_p.refunded")).alias("refunded"),
-        charge_only(F.col("_p.payment_method_details.card.brand")).alias("card_brand"),
+        charge_only(json_text("_p.payment_method_details.card.brand")).alias("card_brand"),
         charge_only(F.col("_p.metadata.order_id").try_cast("bigint")).alias("order_id"),
     )
 
@@ -208,22 +213,31 @@ def parse_event_properties(events: DataFrame, out: str = "props") -> DataFrame:
     return events.withColumn(out, F.from_json("properties", EVENT_PROPERTIES_SCHEMA))
 
 
+FLAT_PROPERTIES_SCHEMA = (
+    "url variant, offer_id bigint, price bigint, quantity bigint, order_id string, reason variant, "
+    "changed_by variant, member boolean, category variant, action variant"
+)
+
+
 def flatten_events(events: DataFrame) -> DataFrame:
-    """Typed event rows without the sequence number (shared by batch and stream loads)."""
-    e = parse_event_properties(events)
-    custom = F.concat(F.col("props.category"), F.lit("_"), F.col("props.action"))
+    """Typed event rows without the sequence number (shared by batch and stream loads).
+
+    A property of another type than its column gives NULL; only ``order_id`` may be text or a number.
+    """
+    e = events.withColumn("props", F.from_json("properties", FLAT_PROPERTIES_SCHEMA))
+    custom = F.concat(json_text("props.category"), F.lit("_"), json_text("props.action"))
     event_name = F.when(F.col("name") == "custom_event", custom).otherwise(F.regexp_replace("name", " ", "_"))
     return e.select(
         "event_id", "visit_id", "customer_id",
         event_name.alias("event_name"),
         "occurred_at", "received_at",
         utc_date("occurred_at").alias("event_date"),
-        F.col("props.url").alias("page_url"),
+        json_text("props.url").alias("page_url"),
         F.col("props.offer_id").alias("offer_id"),
         cents_to_money(F.col("props.price")).alias("price"),
         F.col("props.quantity").alias("quantity"),
         F.col("props.order_id").try_cast("bigint").alias("order_id"),
-        F.col("props.reason").alias("reason"),
-        F.col("props.changed_by").alias("changed_by"),
+        json_text("props.reason").alias("reason"),
+        json_text("props.changed_by").alias("changed_by"),
         F.col("props.member").alias("is_member"),
     )

@@ -3,6 +3,9 @@
 from pyspark.sql import functions as F
 
 from provender.jobs import clickstream, orders, streams
+from provender.sources.raw import SCHEMAS
+from provender.sources.staging import flatten_events, stage_payment_entries
+from provender.streaming.jobs import stream_sessions
 
 
 def _rows(df):
@@ -36,3 +39,36 @@ def test_funnel_counts_never_widen(spark, small):
     steps = ["s1_landed", "s2_product", "s3_cart", "s4_checkout", "s5_payment", "s6_order"]
     counts = [f.filter(F.col(s)).count() for s in steps]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_sessions_do_not_depend_on_the_order_of_files(spark, scratch):
+    """Made-up visits, newest file first, with a replay and visits that join two stored sessions."""
+    files = [[(1, "a", "2024-05-09 00:00:00"), (2, "a", "2024-05-01 12:00:00"), (3, "b", "2024-05-01 00:00:00"), (9, None, "2024-05-01 00:00:00")],
+             [(4, "a", "2024-05-01 00:00:00"), (2, "a", "2024-05-01 12:00:00"), (5, "b", "2024-05-01 07:00:00")],
+             [(6, "a", "2024-05-01 06:00:00"), (7, "c", "2023-01-01 00:00:00"), (7, "c", "2023-01-01 00:00:00")]]
+    raw = f"{scratch}/raw"
+    stored = []
+    for number, rows in enumerate(files):
+        spark.createDataFrame(rows, "visit_id long, ip string, at string").selectExpr(
+            "visit_id", "ip", "cast(at as timestamp) as started_at").coalesce(1).write.parquet(f"{raw}/web_visits-{number}.parquet")
+        stream = spark.readStream.schema(SCHEMAS["web_visits"]).parquet(f"{raw}/*")
+        stored = stream_sessions(spark, stream, f"{scratch}/table", f"{scratch}/checkpoint")
+    got = sorted(tuple(map(str, r)) for r in stored.collect())
+    day = "2024-05-01 "
+    assert got == [("a", day + "00:00:00", day + "12:00:00", "3"), ("a", "2024-05-09 00:00:00", "2024-05-09 00:00:00", "1"),
+                   ("b", day + "00:00:00", day + "00:00:00", "1"), ("b", day + "07:00:00", day + "07:00:00", "1"),
+                   ("c", "2023-01-01 00:00:00", "2023-01-01 00:00:00", "1")]
+
+
+def test_json_values_of_another_type_give_null(spark):
+    """Made-up payloads with numbers and objects where text belongs."""
+    events = spark.createDataFrame([(1, "custom_event", '{"category": "a", "action": 5, "url": 7, "order_id": 12, "reason": "x"}'),
+                                    (2, "custom event", '{"category": "a", "url": "/u", "order_id": "13", "reason": {"a": 1}, "price": "5"}'),
+                                    (3, "custom_event", "no json")], "event_id long, name string, properties string") \
+        .selectExpr("*", "1L as visit_id", "1L as customer_id", "current_timestamp() as occurred_at", "current_timestamp() as received_at")
+    got = flatten_events(events).select("event_id", "event_name", "page_url", "order_id", "reason", "price")
+    assert _rows(got) == [(1, None, None, 12, "x", None), (2, "custom_event", "/u", 13, None, None), (3, None, None, None, None, None)]
+    ledger = spark.createDataFrame([("e1", '{"status": 5, "payment_method_details": {"card": {"brand": "visa"}}}'),
+                                    ("e2", '{"status": "paid", "payment_method_details": {"card": {"brand": 1}}}')], "entry_id string, payload string") \
+        .selectExpr("*", "'c' as charge_id", "'charge' as kind", "100L as amount_cents", "0L as created_epoch")
+    assert _rows(stage_payment_entries(ledger).select("entry_id", "status", "card_brand")) == [("e1", None, "visa"), ("e2", "paid", None)]
