@@ -6,9 +6,11 @@ give a collision-corrected estimate of the similarity of two documents by counti
 equal fields; pairs that the estimate can't rule out are confirmed on the full sets.
 
 Documents with equal sets are folded first, so a group of exact copies costs one row.
-Loose groups (documents joined by any band) are split into blocks, and every pair of
-blocks is a task of its own that reports only a spanning forest of its links.  No task
-holds more than two blocks and no list of pairs is ever produced.
+Loose groups (documents joined by any band) are first split by signatures alone, so pages
+that share little more than a template part without their texts being moved.  What still
+belongs together is confirmed on texts.  In both steps a group is cut into blocks, and every
+pair of blocks is a task of its own that reports only a spanning forest of its links.  No
+task holds more than two blocks and no list of pairs is ever produced.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from provender.session import materialize
 
 ROWS = 4  # minima per band
 MISSED = 1e-5  # chance that a pair at the threshold shares no band
-BLOCK = 256  # documents per block
+MINIMA = 256  # minima packed for the estimate; bands use the first of them
+SIGNATURE_BLOCK = 2048  # documents per block when signatures are compared
+TEXT_BLOCK = 256  # documents per block when texts are compared
 CHANCE = 1 / 16  # two unrelated minima agree in their low four bits
 
 SIGNED = "doc_id long, n_shingles long, set_hash long, bands array<long>, packed binary"
@@ -54,13 +58,30 @@ def pack(signature: np.ndarray) -> np.ndarray:
     return low[:, ::2] | low[:, 1::2] << 4
 
 
-def estimate(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """Similarity of every row of ``a`` to every row of ``b`` from packed signatures."""
-    same = np.full((len(a), len(b)), count, np.int32)
-    for i in range(a.shape[1]):
-        x = a[:, i, None] ^ b[None, :, i]
-        same -= (x & 15 != 0).astype(np.int32) + (x >> 4 != 0)
-    return (same / count - CHANCE) / (1 - CHANCE)
+def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of every row of ``a`` to every row of ``b`` from packed signatures (as 64-bit words)."""
+    differ = np.zeros((len(a), len(b)), np.int32)
+    for x, y in zip(a.T, b.T, strict=True):
+        bits = x[:, None] ^ y
+        bits |= bits >> np.uint64(1)
+        bits |= bits >> np.uint64(2)
+        differ += np.bitwise_count(bits & np.uint64(0x1111111111111111))
+    return (1 - differ / MINIMA - CHANCE) / (1 - CHANCE)
+
+
+def likely_pairs(table: pa.Table, percent: int) -> np.ndarray:
+    """Matrix of the pairs that set sizes and signatures can't rule out."""
+    packed = np.frombuffer(b"".join(table.column("packed").to_pylist()), np.uint64).reshape(len(table), -1)
+    sizes = table.column("n_shingles").to_numpy()
+    limit = percent / 100
+    limit -= 6 * (limit * (1 - limit) / MINIMA) ** 0.5 / (1 - CHANCE)
+    likely = np.empty((len(table),) * 2, bool)
+    for at in range(0, len(table), 256):
+        part = slice(at, at + 256)
+        low, high = np.minimum(sizes[part, None], sizes), np.maximum(sizes[part, None], sizes)
+        likely[part] = (estimate(packed[part], packed) >= limit) & (100 * low >= percent * high)
+    np.fill_diagonal(likely, False)
+    return likely
 
 
 def sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -77,10 +98,10 @@ def sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if len(full):
                     starts = np.append(bounds[:-1][full], bounds[-1])
                     hashes[full] = mix(np.add.reduceat(mix(values), starts[:-1]) + sizes[full].astype(np.uint64))
-                    signature = minima(values, starts, bands * ROWS)
+                    signature = minima(values, starts, MINIMA)
                     keys = np.zeros((len(full), bands), np.uint64)
                     for r in range(ROWS):
-                        keys = mix(keys + signature[:, r::ROWS] + np.uint64(1))
+                        keys = mix(keys + signature[:, r:bands * ROWS:ROWS] + np.uint64(1))
                     keys = mix(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
                     for i, k, p in zip(full, keys, pack(signature), strict=True):
                         folded[i], packed[i] = k, p.tobytes()
@@ -124,26 +145,38 @@ def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
+def _links(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
+    edges = ids[np.array(_forest(linked), np.int64).reshape(-1, 2)]
+    return pa.table({"left": edges[:, 0], "right": edges[:, 1]})
+
+
+def likely_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between the documents of two blocks that signatures can't rule out."""
+    return _links(table.column("doc_id").to_numpy(), likely_pairs(table, percent))
+
+
 def confirm_links(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Links between the documents of two blocks, confirmed on their full shingle sets."""
-    ids = table.column("doc_id").to_numpy()
-    packed = np.frombuffer(b"".join(table.column("packed").to_pylist()), np.uint8).reshape(len(ids), -1)
-    count = packed.shape[1] * 2
-    limit = percent / 100
-    slack = 6 * (limit * (1 - limit) / count) ** 0.5 / (1 - CHANCE)
-    likely = estimate(packed, packed, count) >= limit - slack
-    np.fill_diagonal(likely, False)
+    likely = likely_pairs(table, percent)
     kept = np.flatnonzero(likely.any(axis=0))
-    left, right = [], []
+    linked = likely[np.ix_(kept, kept)]
     if len(kept):
         sets = [distinct(*Words(part.column("text"), lower=True).shingles(width)) for part in slices(table.take(kept))]
         sizes = np.concatenate([np.diff(b) for _, b in sets])
         both = _overlaps(np.concatenate([v for v, _ in sets]), np.concatenate([[0], np.cumsum(sizes)]))
-        linked = likely[np.ix_(kept, kept)] & (100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
-        for a, b in _forest(linked):
-            left.append(ids[kept[a]])
-            right.append(ids[kept[b]])
-    return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
+        linked &= 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    return _links(table.column("doc_id").to_numpy()[kept], linked)
+
+
+def _block_pairs(groups: DataFrame, size: int) -> DataFrame:
+    """``doc_id, component, pairs``: the pairs of blocks that each document takes part in.
+
+    A group of one block has one pair, the block with itself.
+    """
+    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    return groups.join(blocks, "component").withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)")).selectExpr(
+        "node as doc_id", "component", "transform(filter(sequence(0, blocks - 1), x -> blocks = 1 or x != own),"
+        " x -> struct(least(x, own) as a, greatest(x, own) as b)) as pairs")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -165,16 +198,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     buckets = materialize(members.groupBy("band").agg(F.min("doc_id").alias("near"), F.count("*").alias("n"))
                           .filter("n > 1").drop("n"), "buckets")
     loose = materialize(connected_components(members.join(buckets, "band"), "doc_id", "near"), "loose_groups")
-    blocks = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = loose.join(blocks, "component").withColumnRenamed("node", "doc_id") \
-        .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
-    packed = firsts.filter("doc_id = first_id").select("doc_id", "packed")
-    texts = docs.select("doc_id", "text").join(placed.join(packed, "doc_id"), "doc_id")
-    # A task for every pair of blocks; a group of one block has one task.
-    tasks = texts.select("doc_id", "text", "packed", "component", F.explode(F.expr(
-        "transform(filter(sequence(0, blocks - 1), x -> blocks = 1 or x != own),"
-        " x -> struct(least(x, own) as a, greatest(x, own) as b))")).alias("pair"))
-    links = tasks.groupBy("component", "pair").applyInArrow(
+    packed = firsts.filter("doc_id = first_id").select("doc_id", "n_shingles", "packed")
+    likely = packed.join(_block_pairs(loose, SIGNATURE_BLOCK), "doc_id").withColumn("pair", F.explode("pairs")).drop("pairs") \
+        .groupBy("component", "pair").applyInArrow(lambda table: likely_links(table, percent), "left long, right long")
+    tight = materialize(connected_components(likely, "left", "right"), "tight_groups")
+    texts = docs.select("doc_id", "text").join(_block_pairs(tight, TEXT_BLOCK).join(packed, "doc_id"), "doc_id")
+    links = texts.withColumn("pair", F.explode("pairs")).drop("pairs").groupBy("component", "pair").applyInArrow(
         lambda table: confirm_links(table, width, percent), "left long, right long")
     copies = firsts.filter("doc_id != first_id").select(F.col("doc_id").alias("left"), F.col("first_id").alias("right"))
     parts = connected_components(links.union(copies), "left", "right")

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provender.session import materialize
+
 LEAF = 128
 SHARD = 16384
 QUERY_BLOCK = 16384  # queries that go to the tasks at once: 8 MB at 64 components
@@ -119,7 +121,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: in
     rows if there are fewer partners.  Rows take no part if the id or vector is NULL, the
     vector is empty, holds NULL or a non-finite number, or differs in length from most; of
     rows that repeat a vec_id the one with the smallest vector counts.  Queries are searched
-    for in blocks of bounded size.
+    for in blocks of bounded size, one after the other, so Spark's driver never holds more than one.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"),
                           is_query.alias("asked")).filter(
@@ -139,6 +141,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: in
         first.offer(np.arange(len(own)), own[:1024], queries[:1024])
         part = rows.select("id", "vector").mapInArrow(
             _search(queries, own, first.floor, k, scale), "query_id long, vec_id long, score long")
+        part = materialize(part, "nearest")  # lets go of the block before the next one is fetched
         found = part if found is None else found.union(part)
     if found is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")

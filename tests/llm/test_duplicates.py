@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from provender.llm import near_duplicates as near_duplicates_module
 from provender.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from provender.llm.repeated_lines import remove_repeated_lines
 from provender.llm.repeated_passages import remove_repeated_passages
@@ -54,6 +55,22 @@ def test_groups_match_pairwise_comparison(spark, rows):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_pages_of_one_template_part_by_signature(monkeypatch, spark):
+    """Made-up pages that share half their words; a few are near copies."""
+    rng = random.Random(6)
+    template = [f"t{i}" for i in range(150)]
+    pages = [template + [f"{d}x{i}" for i in range(75)] for d in range(400)]
+    pages += [[*page[:-2], "edited", "end"] for page in pages[:20]]
+    order = rng.sample(range(len(pages)), len(pages))
+    docs = spark.createDataFrame([(i, " ".join(pages[i])) for i in order], "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates_module, "SIGNATURE_BLOCK", 64)
+    monkeypatch.setattr(near_duplicates_module, "TEXT_BLOCK", 8)
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i if i < 400 else i - 400 for i in range(420)}
+    signed = near_duplicates_module.sign_documents(docs, 5, 80).toArrow()
+    assert near_duplicates_module.likely_pairs(signed, 80).sum() < 400
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(5, text), (2, text), (2, text), (9, "other"), (None, None)], "doc_id long, text string")
