@@ -9,6 +9,7 @@ from provender.jobs.orders import OrderFacts
 from provender.plans import catalog as pcat
 from provender.plans import ledgers as pl
 from provender.plans import orders as po
+from provender.sources.staging import valid_orders
 
 
 def loyalty_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -25,6 +26,16 @@ def points_at_purchase(spark: SparkSession, root: str) -> DataFrame:
     return pl.points_at_purchase(f.credits, f.orders)
 
 
+def gift_card_ledger(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return pl.gift_card_ledger(valid_orders(f.raw.shop_orders), f.lines, f.credits)
+
+
+def credit_targets(spark: SparkSession, root: str) -> DataFrame:
+    f = OrderFacts(spark, root)
+    return pl.credit_targets(f.credits, f.orders, f.lines)
+
+
 def inventory_movements(spark: SparkSession, root: str) -> DataFrame:
     return pcat.inventory_movements(OrderFacts(spark, root).raw.box_versions)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provender.operators.polymorphic import polymorphic_join
+
 # Loyalty points per currency unit of credit.
 POINTS_PER_UNIT = 100
 # Order types whose store credit is not an award (bought or bulk credit).
@@ -72,3 +74,51 @@ def points_at_purchase(staged_credits: DataFrame, staged_orders: DataFrame) -> D
     return r.select("order_id", "customer_id", "paid_at", "balance_before_payment",
                     (F.col("balance_before_payment") + used).alias("balance_with_order_redemption"),
                     used.alias("points_redeemed"))
+
+
+def gift_card_ledger(valid_orders: DataFrame, staged_lines: DataFrame, staged_credits: DataFrame) -> DataFrame:
+    """Gift cards bought (positive) and redeemed (negative) with running and current balance.
+
+    No card number is recorded, so the cards of a customer are one account.  A purchase is a
+    valid gift-card order at the price paid for its lines, a redemption a gift-code credit.
+    Entries at the same instant share a running balance.  An account whose first entry is a
+    redemption was fed by cards from elsewhere (``is_bulk_generated``) and may be below zero.
+    """
+    bought = valid_orders.filter("order_type = 'GIFT_CARD'").select("order_id", "customer_id", "created_at") \
+        .join(staged_lines.groupBy("order_id").agg(F.expr("sum(paid_price * quantity) as amount")), "order_id") \
+        .selectExpr("concat('order-', order_id) as entry_id", "customer_id", "order_id", "'PURCHASE' as entry_type",
+                    "cast(amount as decimal(18,2)) as amount", "created_at")
+    redeemed = staged_credits.filter("credit_type = 'GIFT_CODE'").selectExpr(
+        "concat('credit-', credit_id) as entry_id", "customer_id", "order_id", "'REDEMPTION' as entry_type",
+        "cast(-discount as decimal(18,2)) as amount", "created_at")
+    account = "partition by customer_id"
+    first = f"over ({account} order by created_at, entry_type, entry_id)"
+    return bought.unionByName(redeemed).selectExpr(
+        "*", f"cast(sum(amount) over ({account} order by created_at) as decimal(18,2)) as balance",
+        f"cast(sum(amount) over ({account}) as decimal(18,2)) as current_balance",
+        f"first_value(if(entry_type = 'PURCHASE', order_id, null)) {first} as purchase_order_id",
+        f"min(if(entry_type = 'PURCHASE', created_at, null)) over ({account}) as first_purchased_at",
+        f"max(if(entry_type = 'REDEMPTION', created_at, null)) over ({account}) as last_redeemed_at",
+    ).selectExpr("*", "current_balance > 0 as has_outstanding_balance", "purchase_order_id is null as is_bulk_generated")
+
+
+def credit_targets(staged_credits: DataFrame, staged_orders: DataFrame, staged_lines: DataFrame) -> DataFrame:
+    """Each credit with the line or order it was given on, and whether it came after that was placed.
+
+    A credit with a line belongs to the line, else to its order (``target_type``).
+    ``target_price`` is the line's list price times quantity, for an order the sum of its lines.
+    ``exceeds_target`` marks credits above it, ``is_late`` those made after the target; both are
+    NULL if the target is missing.
+    """
+    price = F.col("list_price") * F.col("quantity")
+    lines = staged_lines.select(F.col("line_id").alias("target_id"), F.col("created_at").alias("target_created_at"),
+                                price.cast("decimal(18,2)").alias("target_price"))
+    totals = staged_lines.groupBy("order_id").agg(F.sum(price).cast("decimal(18,2)").alias("target_price"))
+    orders = staged_orders.select("order_id", F.col("created_at").alias("target_created_at")).join(totals, "order_id", "left") \
+        .withColumnRenamed("order_id", "target_id")
+    credits = staged_credits.selectExpr(
+        "credit_id", "credit_type", "discount", "created_at", "coalesce(line_id, order_id) as target_id",
+        "case when line_id is not null then 'LINE' when order_id is not null then 'ORDER' end as target_type")
+    return polymorphic_join(credits, "target_type", "target_id", {"LINE": lines, "ORDER": orders}).selectExpr(
+        "credit_id", "credit_type", "discount", "created_at", "target_type", "target_id", "target_created_at", "target_price",
+        "discount > target_price as exceeds_target", "created_at > target_created_at as is_late")
