@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from provender.llm import nearest_vectors as nearest_vectors_module
 from provender.llm.benchmark_leaks import Passages, benchmark_leaks, drop_leaking
 from provender.llm.license_notices import NOTICES, license_notices
 from provender.llm.nearest_vectors import nearest_vectors
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+def test_nearest_vectors_equal_brute_force(monkeypatch, spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((900, 6)).round(2).tolist()
     vectors[10:200] = [vectors[10]] * 190  # ties
@@ -24,8 +25,11 @@ def test_nearest_vectors_equal_brute_force(spark):
         score = whole @ whole[q]
         best = sorted((-score[i], i) for i in range(900) if i != q)[:10]
         expected += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
-    got = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, score int"), F.expr("vec_id % 100 = 0"))
-    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score int")
+    for block in (nearest_vectors_module.QUERY_BLOCK, 4):  # one block of queries, then several
+        monkeypatch.setattr(nearest_vectors_module, "QUERY_BLOCK", block)
+        got = nearest_vectors(vectors, F.expr("vec_id % 100 = 0"))
+        assert sorted(map(tuple, got.collect())) == sorted(expected)
     assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
 
 
