stage_site_events: compute refreshed days once, from their own events

Symptom: Building the events table and refreshing its two latest days read 14.5 million rows for 1.8 million events. Each refreshed day parsed, compared and numbered the whole input again.
Evidence: On 0.06 GB of input the query took 1299 CPU seconds a GB, shuffled 845 MB and planned 20 exchanges; two of its three full computations were for single days.
Fix: The refresh drops other days before it compares and parses events; positions in a visit still count its earlier days. All listed days are computed in one pass and stored before their partitions are replaced. The build reports its latest day, which saves another scan.
Effect: at 1 GB of input CPU 1185 -> 860 s, shuffle 8.40 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.21 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 310 -> 302 MB; at 6 GB of input CPU 5519 -> 3087 s, shuffle 50.87 -> 23.99 GB, spill 0.00 -> 0.00 GB, read 18.00 -> 13.12 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1365 -> 826 s, shuffle 8.29 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.20 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 311 -> 302 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from provender.jobs.customers import valid_orders_with_revenue
@@ -57,32 +57,44 @@ def stage_site_events(spark: SparkSession, root: str) -> DataFrame:
     return site_events(Clicks(spark, root).raw.web_events)
 
 
-def build_site_events_table(spark: SparkSession, root: str, path: str) -> None:
+def build_site_events_table(spark: SparkSession, root: str, path: str) -> dt.date | None:
     """Write the events table partitioned by UTC day, clustered by visit, customer and
-    event name inside each day (the initial full build)."""
-    write_partitioned(site_events(read_raw(spark, root, "web_events")), path, "event_date", EVENT_CLUSTER)
+    event name inside each day (the initial full build).  Returns the latest day."""
+    days = Observation()
+    events = site_events(read_raw(spark, root, "web_events")).observe(days, F.max("event_date").alias("last"))
+    write_partitioned(events, path, "event_date", EVENT_CLUSTER)
+    return days.get["last"]
 
 
 def refresh_site_events_table(spark: SparkSession, root: str, path: str, as_of: dt.date, days: int = 2) -> str:
     """The daily run: recompute the ``days`` latest day partitions up to ``as_of`` from
     the input and replace exactly those (a listed day with no rows becomes empty).
     Returns the table's path, a new one if the columns changed."""
-    return overwrite_recent_partitions(spark, site_events(read_raw(spark, root, "web_events")), path, "event_date",
-                                       as_of, days=days, new_path=fresh_path(spark, "site_events"), cluster=EVENT_CLUSTER)
+    events = site_events(read_raw(spark, root, "web_events"), as_of - dt.timedelta(days=days - 1), as_of)
+    return overwrite_recent_partitions(spark, events, path, "event_date", as_of, days=days,
+                                       new_path=fresh_path(spark, "site_events"), cluster=EVENT_CLUSTER)
 
 
 def stored_site_events(spark: SparkSession, root: str) -> DataFrame:
     """Build the events table, run the refresh of its two latest days and read it back."""
     path = fresh_path(spark, "site_events")
-    build_site_events_table(spark, root, path)
-    last = spark.read.parquet(path).agg(F.max("event_date")).first()[0]
+    last = build_site_events_table(spark, root, path)
     table = spark.read.parquet(refresh_site_events_table(spark, root, path, last) if last else path)
     return table.select(stage_site_events(spark, root).columns)
 
 
-def site_events(web_events: DataFrame) -> DataFrame:
+def site_events(web_events: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Typed events with their place in the visit; with ``first`` and ``last``, only the events of these days.
+
+    Replays of an event are identical, so other days are dropped before rows are compared and parsed.
+    """
+    whole = None
+    if first and last:
+        whole = st.unique_events(web_events)
+        start, end = (F.lit(day).cast("timestamp") for day in (first, last + dt.timedelta(days=1)))
+        web_events = web_events.filter((F.col("occurred_at") >= start) & (F.col("occurred_at") < end))
     flat = st.flatten_events(st.unique_events(web_events))
-    return pk.sequence_events(flat).select(
+    return pk.sequence_events(flat, whole).select(
         "event_id", "visit_id", "customer_id", "event_name", "occurred_at", "received_at", "event_date",
         "page_url", "offer_id", "price", "quantity", "order_id", "reason", "changed_by", "is_member",
         "sequence_number")

@@ -92,17 +92,19 @@ def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int
 
 
 def bucketed_row_number(df: DataFrame, key: str, ts: str, tiebreak: str, out: str = "row_number",
-                        bucket: str = "day") -> DataFrame:
+                        bucket: str = "day", whole: DataFrame | None = None) -> DataFrame:
     """1-based position within ``key`` by (``ts``, ``tiebreak``), NULL for a NULL key.
 
     Rows are numbered per (key, time bucket); a running sum of bucket sizes per key
     (one row per key and bucket) supplies each bucket's offset, so a key with a huge
-    share of rows is numbered by many tasks.
+    share of rows is numbered by many tasks.  If ``df`` holds only some buckets of a
+    table, ``whole`` is that table, and its rows in other buckets count as well.
     """
     d = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
     local = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak))
     d = d.withColumn("_local", local)
-    sizes = d.filter(F.col(key).isNotNull()).groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counted = d if whole is None else whole.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    sizes = counted.filter(F.col(key).isNotNull()).groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w_b = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(key, "_bucket", F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_offset"))
     d = d.join(offsets, [key, "_bucket"], "left")

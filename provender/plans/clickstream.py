@@ -419,10 +419,11 @@ def approx_daily_visitors(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # --------------------------------------------------------------------------- events table
 
-def sequence_events(flat_events: DataFrame) -> DataFrame:
+def sequence_events(flat_events: DataFrame, whole: DataFrame | None = None) -> DataFrame:
     """Add the 1-based position of each event within its visit (NULL without a visit),
-    numbered per visit and day with per-day offsets so the crawler visit is split."""
-    return bucketed_row_number(flat_events, "visit_id", "occurred_at", "event_id", out="sequence_number")
+    numbered per visit and day with per-day offsets so the crawler visit is split.
+    If ``flat_events`` are those of some days only, ``whole`` has the events of all days."""
+    return bucketed_row_number(flat_events, "visit_id", "occurred_at", "event_id", out="sequence_number", whole=whole)
 
 
 # --------------------------------------------------------------------------- landing-page funnels

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from provender.jobs import clickstream, streams
 from provender.jobs.quality import staged_order_failures
 from provender.sources import staging as st
-from provender.sources.raw import read_raw
+from provender.sources.raw import SCHEMAS, read_raw
 from provender.sources.writers import publish_if_valid, upsert_since_watermark
 from provender.streaming import jobs as sj
 
@@ -114,6 +114,18 @@ def test_site_events_table_refresh_replaces_the_latest_days(spark, small, scratc
     assert _rows(spark.read.parquet(path).select("event_id", "event_date")) == full
 
 
+def test_refreshed_days_keep_the_numbers_of_visits_that_began_earlier(spark, scratch):
+    rows = [(1, 7, 29, 12), (2, 7, 30, 9), (2, 7, 30, 9), (3, 7, 31, 8), (4, 7, 31, 7), (5, None, 31, 7), (6, 8, 31, 9)]
+    rows = [(event, visit, None, "click", at := dt.datetime(2024, 12, day, hour, tzinfo=dt.timezone.utc), at, "{}")
+            for event, visit, day, hour in rows]
+    spark.createDataFrame(rows, SCHEMAS["web_events"]).write.parquet(f"{scratch}/source/web_events.parquet")
+    path = f"{scratch}/events"
+    assert clickstream.build_site_events_table(spark, f"{scratch}/source", path) == dt.date(2024, 12, 31)
+    clickstream.refresh_site_events_table(spark, f"{scratch}/source", path, dt.date(2024, 12, 31))
+    got = _rows(spark.read.parquet(path).selectExpr("event_id", "day(event_date)", "sequence_number"))
+    assert got == [(1, 29, 1), (2, 30, 2), (3, 31, 4), (4, 31, 3), (5, 31, None), (6, 31, 1)]
+
+
 def test_incremental_attribution_equals_a_full_build(spark, medium):
     from provender.jobs import clickstream
 
