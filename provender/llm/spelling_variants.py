Spelling variants: compare fewer word pairs, and each only once

Symptom: Grouping spellings (group_spellings) spent most of its JVM time on pairs of words that share only a beginning or an end of two or three letters, and the search ran twice, once for each direction.
Evidence: On 0.51 GB of documents the join took 492 of 1130 task seconds and 446 of 568 JVM CPU seconds. For the 181,393 words of 0.10 GB it tried 136 million pairs.
Fix: Where the shared side is short, the join also asks for two equal letters at one end of the rest, which one edit can't spoil at both ends. Every pair is found once and turned round afterwards.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 852 -> 643 s, shuffle 0.63 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.77 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 6128 -> 3790 s, shuffle 4.11 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.75 GB, longest task 81 -> 66 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 0.6 GB of input CPU 533 -> 361 s, shuffle 0.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -27,6 +27,7 @@ from provender.session import materialize
 
 RUN = re.compile("[a-zÀ-ÿ]+")
 HELD = 1 << 17  # different words that a task counts before it passes them on
+SHORT = 6  # a side of a word with up to so many characters, its end mark included, is common to many words
 BUCKET = 512  # words with a pair and the letters to one side of it in common that are compared in one go
 
 
@@ -97,8 +98,14 @@ def name_pairs(words: DataFrame) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``words`` (``word, n``) one edit apart, both ways round: ``word, n, near, near_n``."""
-    named = materialize(name_pairs(words).selectExpr(
-        "word", "n", "size", "letters", "pivot", "explode(array('<' || left(word, place + 2), substr(word, place + 1) || '>')) as same"), "letter_pairs")
+    sides = name_pairs(words).selectExpr(
+        "word", "n", "size", "letters", "pivot", "stack(2, '<' || left(word, place + 2), substr(word, place + 3), "
+        "substr(word, place + 1) || '>', left(word, place)) as (side, rest)")
+    # Many words share a short side.  One edit in the rest leaves its first or its last two letters
+    # as they are, unless the rest has three letters at most in both words.
+    named = materialize(sides.selectExpr(
+        "word", "n", "size", "letters", "pivot", f"explode(if(length(side) > {SHORT}, array(side), concat("
+        "array(side || ' ' || left(rest, 2), side || '  ' || right(rest, 2)), if(length(rest) <= 3, array(side), array())))) as same"), "letter_pairs")
     crowded = materialize(named.groupBy("same").agg(F.count("*").alias("m")).filter(f"m > {BUCKET}")
                           .selectExpr("same", f"int(ceil(m / {BUCKET})) as parts"), "crowded_pairs")
     split = named.join(crowded, "same", "left").withColumn("parts", F.expr("coalesce(parts, 1)"))
@@ -109,8 +116,8 @@ def near_words(words: DataFrame) -> DataFrame:
     tasks = named.count() // (128 * BUCKET) + 1
     found = asking.repartition(tasks, "same", "part").join(asked.repartition(tasks, "same", "part").hint("shuffle_hash"), ["same", "part"]) \
         .filter("abs(size - near_size) <= 1 and bit_count(letters ^ near_letters) <= 2 and levenshtein(word, near, 1) = 1") \
-        .select("word", "n", "near", "near_n")
-    return found.union(found.select("near", "near_n", "word", "n")).distinct()
+        .selectExpr("least(word, near) as word", "if(word < near, n, near_n) as n", "greatest(word, near) as near", "if(word < near, near_n, n) as near_n")
+    return found.distinct().selectExpr("stack(2, word, n, near, near_n, near, near_n, word, n) as (word, n, near, near_n)")
 
 
 def spelling_variants(docs: DataFrame, length: int = 6, times: int = 5, ratio: int = 5) -> DataFrame:

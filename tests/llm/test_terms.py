@@ -5,13 +5,13 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from tokenizers import Tokenizer
 
-from provender.llm import lexical_search
+from provender.llm import lexical_search, spelling_variants
 from provender.llm.lexical_search import search_texts
-from provender.llm.spelling_variants import choose_pivots, spelling_variants
 from provender.llm.token_counts import add_token_counts
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -96,11 +96,24 @@ def test_spellings_equal_comparing_all_words(spark):
             root = form[root]
         expected.add((word, form[word], root, n[word], len(close[word]), n.get(form[word])))
     docs = spark.createDataFrame([*((t, 1) for t in texts), (None, 1), ("", 1)], "text string, n int")
-    got = {tuple(r) for r in spelling_variants(docs).collect()}
+    got = {tuple(r) for r in spelling_variants.spelling_variants(docs).collect()}
     assert got == expected and any(row[1] for row in got)
-    assert spelling_variants(docs.limit(0)).count() == 0
+    assert spelling_variants.spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_near_words_are_found_wherever_the_edit_is(spark, monkeypatch):
+    words = {"".join(w) for letters, sizes in (("abc", (4, 5)), ("ab", range(6, 10))) for size in sizes for w in product(letters, repeat=size)}
+    expected = {(w, x) for w in words for i in range(len(w) + 1) for x in (w[:i] + w[i + 1:], *(w[:i] + c + w[i + j:] for c in "abc" for j in (0, 1)))
+                if x in words and x != w}
+    stored, store = {}, spelling_variants.materialize
+    monkeypatch.setattr(spelling_variants, "materialize", lambda df, name: stored.setdefault(name, store(df, name)))
+    got = spelling_variants.near_words(spark.createDataFrame([(w, 1) for w in sorted(words)], "word string, n long"))
+    assert sorted((r.word, r.near) for r in got.collect()) == sorted(expected)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("levenshtein") == 1  # both ways round from one search
+    # Long words are compared only if they have more in common than a beginning or end of two or three letters.
+    assert stored["letter_pairs"].filter("size > 6 and length(regexp_replace(same, '[^a-z]', '')) < 4").count() == 0
 
 
 def test_pivots_are_the_cheapest_pairs_apart():
-    assert choose_pivots([(0, 5), (1, 1), (2, 5)]) == {0, 2}
-    assert choose_pivots([(0, 5), (1, 1), (3, 2), (4, 9)]) == {1, 3}
+    assert spelling_variants.choose_pivots([(0, 5), (1, 1), (2, 5)]) == {0, 2}
+    assert spelling_variants.choose_pivots([(0, 5), (1, 1), (3, 2), (4, 9)]) == {1, 3}
