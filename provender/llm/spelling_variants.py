Spelling variants: count only words that are long enough

Symptom: Counting words for the spelling groups (group_spellings) put every short word into a table per text, then dropped it in a Python loop.
Evidence: Counting 12,000 documents (40 MB) in one process took 7.6 and 8.4 CPU seconds in two runs.
Fix: The pattern matches only runs of letters of the wanted length, and one counter takes them directly.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 852 -> 643 s, shuffle 0.63 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.77 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 6128 -> 3790 s, shuffle 4.11 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.75 GB, longest task 81 -> 66 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 0.6 GB of input CPU 533 -> 361 s, shuffle 0.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from provender.llm.words import LOWER
 from provender.session import materialize
 
-RUN = re.compile("[a-zÀ-ÿ]+")
 HELD = 1 << 17  # different words that a task counts before it passes them on
 SHORT = 6  # a side of a word with up to so many characters, its end mark included, is common to many words
 BUCKET = 512  # words with a pair and the letters to one side of it in common that are compared in one go
@@ -33,7 +32,7 @@ BUCKET = 512  # words with a pair and the letters to one side of it in common th
 
 def count_words(docs: DataFrame, length: int) -> DataFrame:
     """Words of at least ``length`` letters in all texts and how often they occur: ``word, n``."""
-    lower = LOWER.tobytes()
+    lower, runs = LOWER.tobytes(), re.compile(f"[a-zÀ-ÿ]{{{length},}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counter()
@@ -45,10 +44,7 @@ def count_words(docs: DataFrame, length: int) -> DataFrame:
 
         for batch in batches:
             for text in batch.column("text"):
-                text = (text.as_py() or "").encode().translate(lower).decode()
-                for word, n in Counter(RUN.findall(text)).items():
-                    if len(word) >= length:
-                        total[word] += n
+                total.update(runs.findall((text.as_py() or "").encode().translate(lower).decode()))
                 if len(total) > HELD:
                     yield flush()
         yield flush()

@@ -114,6 +114,12 @@ def test_near_words_are_found_wherever_the_edit_is(spark, monkeypatch):
     assert stored["letter_pairs"].filter("size > 6 and length(regexp_replace(same, '[^a-z]', '')) < 4").count() == 0
 
 
+def test_words_are_whole_runs_of_enough_letters(spark):
+    texts = [("Seven letters, not-so-long, SEVENS",), ("sevens7letters",), (None,), ("",), ("short",)]
+    got = spelling_variants.count_words(spark.createDataFrame(texts, "text string"), 6)
+    assert sorted(tuple(r) for r in got.collect()) == [("letters", 2), ("sevens", 2)]
+
+
 def test_pivots_are_the_cheapest_pairs_apart():
     assert spelling_variants.choose_pivots([(0, 5), (1, 1), (2, 5)]) == {0, 2}
     assert spelling_variants.choose_pivots([(0, 5), (1, 1), (3, 2), (4, 9)]) == {1, 3}
